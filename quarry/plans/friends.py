@@ -109,3 +109,48 @@ b AS (SELECT sum(CASE WHEN s >= 0.5 AND y = 1 THEN 1 ELSE 0 END) AS tp, sum(CASE
              sum(y) AS p FROM v)
 SELECT a.n, a.auc_roc AS auc, CASE WHEN pp > 0 THEN tp / pp END AS precision, CASE WHEN p > 0 THEN tp / p END AS recall,
        a.ks FROM a, b"""
+
+
+# ---- models predicting whether a suggested friend is added ----
+
+from pyspark.ml.classification import RandomForestClassifier  # noqa: E402
+from pyspark.ml.feature import VectorAssembler  # noqa: E402
+
+from quarry.functions.draws import keyed_draw  # noqa: E402
+from quarry.operators import boosting  # noqa: E402
+from quarry.operators.models import probability_of  # noqa: E402
+
+MODEL_FEATURES = INT_FEATURES + ["in_book"]
+PAIR_SEED = 24
+
+
+def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded pairs with numeric features, the label and a keyed train/test draw per pair."""
+    p = load_pairs(table(spark, data_dir, "friend_pairs"))
+    return p.select("encoded_user_id", "encoded_friend_user_id", *INT_FEATURES,
+                    F.col("is_friend_in_users_contact_book").cast("double").alias("in_book"),
+                    F.col("friend_addition_result").alias("label"),
+                    keyed_draw(PAIR_SEED, "encoded_user_id", "encoded_friend_user_id").alias("draw"))
+
+
+def friend_pairs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 30 trees (depth 8, seed 1234) trained on draw < 0.8, scored on the rest."""
+    rows = model_rows(spark, data_dir)
+    vec = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(rows)
+    train, test = vec.filter(F.col("draw") < 0.8), vec.filter(F.col("draw") >= 0.8)
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=1234)
+    model = rf.fit(train)
+    out = model.transform(test).select("encoded_user_id", "encoded_friend_user_id", "label",
+                                       probability_of("probability", 1).alias("probability"))
+    return out.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+
+
+def friend_pairs_boost(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """Logistic boosted trees (depth 3, rate 0.1) where a feature value 0 counts as missing."""
+    rows = model_rows(spark, data_dir).withColumn("_part", F.when(F.col("draw") < 0.8, "train").otherwise("test"))
+    model, scored = boosting.fit(rows, MODEL_FEATURES, "label", n_classes=2, rounds=rounds, depth=3, eta=0.1,
+                                 missing=0.0, set_col="_part", keep=("encoded_user_id", "encoded_friend_user_id",
+                                                                     "label"))
+    test = scored.filter(F.col("_set") == "test")
+    return test.select("encoded_user_id", "encoded_friend_user_id", "label",
+                       boosting.probabilities(F.col("_m"), 2).alias("probability"))

@@ -367,3 +367,83 @@ def tag_frequent_items(spark: SparkSession, data_dir: str, support: float = 0.01
     counts = norm.groupBy("tag").agg(F.count(F.lit(1)).alias("n_rows"))
     return (counts.filter(F.col("n_rows") >= F.lit(support * total))
             .select("tag", "n_rows", (F.col("n_rows") / F.lit(float(max(total, 1)))).alias("share")))
+
+
+# ---- matrix factorisation ----
+
+from quarry.operators import als  # noqa: E402
+from quarry.operators.metrics import rmse as rmse_of  # noqa: E402
+from quarry.operators.models import best_index  # noqa: E402
+
+ALS_RANKS = [8, 10, 12, 14, 16, 18, 20]
+ALS_REGS = [0.001, 0.01, 0.05, 0.1, 0.2]
+
+
+def keyed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = matrix(spark, data_dir).select("user_id", "movie_id", "rating")
+    return m.withColumn("draw", keyed_draw(SPLIT_SEED, "user_id", "movie_id"))
+
+
+def movie_als_fit_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-20 ALS on draw < 0.8; predictions for held-out pairs with known user and film."""
+    m = keyed_matrix(spark, data_dir)
+    maps = als.id_maps(m)
+    train, test = m.filter(F.col("draw") < 0.8), m.filter(F.col("draw") >= 0.8)
+    pred = als.fit_predict(train, test, 20, 0.05, 10, maps=maps)
+    return pred.select("user_id", "movie_id", "rating", F.col("prediction").cast("double").alias("prediction"))
+
+
+def movie_als_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE after 1 to 10 iterations (same seed, fresh model each)."""
+    m = keyed_matrix(spark, data_dir)
+    maps = als.id_maps(m)
+    train = m.filter(F.col("draw") < 0.6)
+    valid = m.filter((F.col("draw") >= 0.6) & (F.col("draw") < 0.8))
+    its = list(range(1, 11))
+    scores = als.grid_rmse(train, valid, [(20, 0.05, i) for i in its], maps=maps)
+    return spark.createDataFrame([(i, float(s)) for i, s in zip(its, scores)], "iterations int, validation_rmse double")
+
+
+def movie_als_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank by regularisation grid on the 6/2/2 split; the best point's test RMSE."""
+    m = keyed_matrix(spark, data_dir)
+    maps = als.id_maps(m)
+    train = m.filter(F.col("draw") < 0.6)
+    valid = m.filter((F.col("draw") >= 0.6) & (F.col("draw") < 0.8))
+    test = m.filter(F.col("draw") >= 0.8)
+    points = [(r, g, 10) for r in ALS_RANKS for g in ALS_REGS]
+    scores = als.grid_rmse(train, valid, points, maps=maps)
+    best = best_index([s if s is not None else float("inf") for s in scores], larger_is_better=False)
+    r, g, _ = points[best]
+    test_rmse = rmse_of(als.fit_predict(train, test, r, g, 10, maps=maps), "prediction", "rating").collect()[0]["rmse"]
+    rows = [(p[0], p[1], float(s), i == best, float(test_rmse) if i == best else None)
+            for i, (p, s) in enumerate(zip(points, scores))]
+    return spark.createDataFrame(rows, "rank int, reg double, validation_rmse double, best boolean, test_rmse double")
+
+
+def favourite_matches(movies: DataFrame, favourites: list[str]) -> DataFrame:
+    """Films whose lower-cased title contains a lower-cased favourite as a literal substring."""
+    cond = F.lit(False)
+    for fav in favourites:
+        cond = cond | F.lower(F.col("title")).contains(F.lit(fav.lower()))
+    return movies.filter(cond).select("movie_id")
+
+
+def movie_als_recommend_new_user(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Ten films for a new user who rates every favourite match 5.0, by refitting on the matrix."""
+    m = matrix(spark, data_dir).select("user_id", "movie_id", "rating")
+    movies = table(spark, data_dir, "movies").select("movie_id", "title")
+    liked = favourite_matches(movies, FAVOURITES)
+    new_user = int(m.agg(F.max("user_id")).collect()[0][0]) + 1
+    added = liked.select(F.lit(new_user).cast("long").alias("user_id"), "movie_id", F.lit(5.0).alias("rating"))
+    data = m.unionByName(added)
+    maps = als.id_maps(data)
+    model = als.estimator(20, 0.05, 10, maps=maps).fit(als.with_int_ids(data, maps))
+    candidates = (m.select("movie_id").distinct().join(liked, "movie_id", "left_anti")
+                  .select(F.lit(new_user).cast("long").alias("user_id"), "movie_id"))
+    scored = model.transform(als.with_int_ids(candidates, maps)).select("movie_id", "prediction")
+    top = top_k_per_group(scored.withColumn("_g", F.lit(0)), ["_g"],
+                          [F.col("prediction").desc(), F.col("movie_id").asc()], n)
+    # no favourite matched: the new user has no ratings, and ALS drops unseen users
+    return top.join(movies, "movie_id", "left").select(
+        F.col("rank").cast("int").alias("rank"), "movie_id", "title", F.col("prediction").cast("double").alias("prediction"))
