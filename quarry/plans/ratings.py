@@ -447,3 +447,34 @@ def movie_als_recommend_new_user(spark: SparkSession, data_dir: str, n: int = 10
     # no favourite matched: the new user has no ratings, and ALS drops unseen users
     return top.join(movies, "movie_id", "left").select(
         F.col("rank").cast("int").alias("rank"), "movie_id", "title", F.col("prediction").cast("double").alias("prediction"))
+
+
+# ---- neural recommenders ----
+
+from quarry.operators import neural  # noqa: E402
+
+
+def _neural(spark: SparkSession, data_dir: str, spec: neural.NetSpec) -> DataFrame:
+    """Train on draw < 0.72, validate on 0.72 <= draw < 0.8 (a tenth of the training rows), test on
+    the rest; ids renumbered densely. One row per epoch with the kept weights' test RMSE."""
+    m = keyed_matrix(spark, data_dir)
+    m = dense_index(dense_index(m, "user_id", "u"), "movie_id", "i").select(
+        F.col("u").cast("long").alias("u"), F.col("i").cast("long").alias("i"), "rating", "draw").checkpoint()
+    train = m.filter(F.col("draw") < 0.72).drop("draw")
+    valid = m.filter((F.col("draw") >= 0.72) & (F.col("draw") < 0.8)).drop("draw")
+    test = m.filter(F.col("draw") >= 0.8).drop("draw")
+    h = neural.train(spec, train, valid, test, max_epochs=30, patience=10)
+    rows = [(e, float(tr), float(v) if v is not None else None, h.test_rmse) for e, tr, v in h.epochs]
+    return spark.createDataFrame(rows, "epoch int, train_rmse double, validation_rmse double, test_rmse double")
+
+
+def movie_gmf_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _neural(spark, data_dir, neural.NetSpec("gmf", mf_dim=10))
+
+
+def movie_mlp_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _neural(spark, data_dir, neural.NetSpec("mlp", layers=(64, 32, 16, 8)))
+
+
+def movie_neumf_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _neural(spark, data_dir, neural.NetSpec("neumf", mf_dim=10, layers=(64, 32, 16, 8)))

@@ -23,16 +23,17 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header:
                    null_value: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(good, bad): rows parsed with the declared ``schema`` and the raw lines that fail it.
 
-    Types are declared, never inferred. An empty unquoted field is NULL; ``null_value`` adds a text
-    marker for NULL. The reader keeps each failing line in a corrupt-record column, which splits it
+    Types are declared, never inferred. An empty unquoted field is NULL and a quoted empty field is
+    an empty string; ``null_value`` replaces the empty field as the text marker for NULL. The reader keeps each failing line in a corrupt-record column, which splits it
     off into ``bad``.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     r = (spark.read.schema(full).option("header", header).option("mode", "PERMISSIVE")
          .option("columnNameOfCorruptRecord", CORRUPT).option("quote", '"').option("escape", '"')
          .option("multiLine", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if null_value is not None:
-        r = r.option("nullValue", null_value)
+    # The parser hands an unquoted empty field over as the null marker and a quoted empty field ("")
+    # as an empty string; a marker no export contains keeps the two apart.
+    r = r.option("nullValue", null_value if null_value is not None else "\u0000")
     df = r.csv(path).cache()
     good = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = df.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
