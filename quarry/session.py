@@ -79,3 +79,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("quarry", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but also resets the optimizer's size estimate to the real
+    file size, which matters for tables rebuilt by joins in every iteration of a loop.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
