@@ -17,6 +17,12 @@ def split_tokens(col: Column, separators: str = " \n") -> Column:
     return F.filter(F.split(col, f"[{cls}]"), lambda t: t != F.lit(""))
 
 
+def space_words(col: Column) -> Column:
+    """Words of text that holds only letters, digits and spaces: the pieces between runs of spaces."""
+    t = F.trim(col)
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, " +"))
+
+
 def collapse_whitespace(col: Column) -> Column:
     """Lower-case, trim, and turn each run of Unicode white space into one space."""
     trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
@@ -25,6 +31,12 @@ def collapse_whitespace(col: Column) -> Column:
 
 def word_ngrams(words: Column, k: int) -> Column:
     """Consecutive k-word sequences of an array of words, joined by one space; empty when too short."""
+    if k == 2:
+        n = F.size(words) - 1
+        return F.when(n > 0, F.zip_with(F.slice(words, 1, F.greatest(n, F.lit(1))),
+                                        F.slice(words, 2, F.greatest(n, F.lit(1))),
+                                        lambda a, b: F.concat(a, F.lit(" "), b))
+                      ).otherwise(F.array().cast("array<string>"))
     n = F.size(words) - F.lit(k) + 1
     return F.when(n > 0, F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import ascii_normalize, split_tokens, word_ngrams
-from quarry.operators.ordering import global_rank
+from quarry.functions.text import ascii_normalize, space_words, word_ngrams
 from quarry.sources.tables import table
 
 
 def word_counts(docs: DataFrame, col: str = "text") -> DataFrame:
     """Tokens between single spaces and line breaks, empty pieces dropped, case and punctuation kept."""
-    return (docs.select(F.explode(split_tokens(F.col(col), " \n")).alias("word"))
+    # split on runs of separators, then drop the empty edge pieces after the explode
+    return (docs.select(F.explode(F.split(F.col(col), "[ \n]+")).alias("word")).filter(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -41,7 +41,7 @@ SELECT count(*)::BIGINT AS n_distinct, coalesce(sum(n), 0)::BIGINT AS n_total,
 def line_ngrams(docs: DataFrame, k: int = 2, col: str = "text") -> DataFrame:
     """Word k-grams of normalised lines (lines split at newlines)."""
     lines = docs.select(F.explode(F.split(F.col(col), "\n")).alias("line"))
-    words = lines.select(split_tokens(ascii_normalize(F.col("line")), " ").alias("w"))
+    words = lines.select(space_words(ascii_normalize(F.col("line"))).alias("w"))
     return words.select(F.explode(word_ngrams(F.col("w"), k)).alias("gram"))
 
 
@@ -51,7 +51,8 @@ def document_top_bigrams(spark: SparkSession, data_dir: str, top: int = 100) ->
     counts = grams.groupBy(F.col("gram").alias("bigram")).agg(F.count(F.lit(1)).alias("n"))
     # a top-k report: sort-limit keeps only k rows per partition before the final merge
     best = counts.orderBy(F.col("n").desc(), F.col("bigram").asc()).limit(top)
-    ranked = global_rank(best, [F.col("n").desc(), F.col("bigram").asc()], partitions=1)
+    # ranking the ``top`` kept rows: a window over a bounded row set
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("bigram").asc())))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "bigram", "n")
 
 

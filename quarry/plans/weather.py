@@ -165,3 +165,47 @@ def weather_write_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     write_by_state(src, f"{path}/data")
     back = spark.read.schema(src.schema).parquet(f"{path}/data")
     return back.groupBy("state").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("station").alias("n_stations"))
+
+
+def build_statistics(series: DataFrame, by: list[str], path: str) -> dict[str, str]:
+    """Compute and store the statistics bundle per group as Parquet tables under ``path``.
+
+    Tables: moments, tails, gaps, profile (per day), covariance (per day pair) and pca (leading
+    eigenpairs of the gap-aware covariance of series with at most 50 gaps). Returns name -> path.
+    """
+    long = S.long_form(series, [c for c in KEYS if c not in by] + by)
+    partials = S.gram_partials(series, by, [c for c in ["station", "year", "measurement"] if c not in by])
+    usable = S.gram_partials(usable_series(series), by, [c for c in ["station", "year", "measurement"] if c not in by])
+    tables = {
+        "moments": S.moments(long, by),
+        "tails": S.tail_bounds(long, by),
+        "gaps": series.groupBy(*by, (F.lit(DAYS) - F.col("n_observed")).cast("int").alias("gaps"))
+                      .agg(F.count(F.lit(1)).alias("n_series")),
+        "profile": S.daily_profile(long, by),
+        "covariance": S.covariance_table(partials, by),
+        "pca": S.pca_table(usable, by, 10),
+    }
+    out = {}
+    for name, df in tables.items():
+        out[name] = f"{path}/{name}"
+        df.write.mode("errorifexists").parquet(out[name])
+    return out
+
+
+def load_statistics(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(p) for name, p in paths.items()}
+
+
+def weather_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bundle per measurement, reload it, and summarise one row per measurement."""
+    paths = build_statistics(distinct_series(spark, data_dir), ["measurement"], scratch_path(spark, "weather_stats"))
+    t = load_statistics(spark, paths)
+    pca = t["pca"].groupBy("measurement").agg(
+        F.max(F.when(F.col("component") == 1, F.col("eigenvalue"))).alias("eigenvalue_1"),
+        F.max(F.when(F.col("component") == 5, F.col("explained"))).alias("explained_5"),
+        F.first("n_series").alias("n_usable_series"))
+    gaps = t["gaps"].groupBy("measurement").agg(F.sum("n_series").alias("n_series"),
+                                               (F.sum(F.col("gaps") * F.col("n_series")) / F.sum("n_series")).alias("mean_gaps"))
+    cov = t["covariance"].groupBy("measurement").agg(F.count(F.lit(1)).alias("n_day_pairs"))
+    return (t["moments"].join(t["tails"].drop("n_values"), "measurement").join(gaps, "measurement")
+            .join(cov, "measurement").join(pca, "measurement", "left"))
