@@ -305,7 +305,13 @@ def decompose(series: DataFrame, keys: list[str], group_cols: list[str], basis:
         aggs.append(F.sum(dcol * F.col(f"u_{a}")).alias(f"coeff_{a}"))
         for b in range(a, k + 1):
             aggs.append(F.sum(F.col(f"u_{a}") * F.col(f"u_{b}")).alias(f"_g{a}{b}"))
-    out = j.groupBy(*keys, *[c for c in group_cols if c not in keys]).agg(*aggs)
+    keys_all = keys + [c for c in group_cols if c not in keys]
+    sums = j.groupBy(*keys_all).agg(*aggs)
+    # series without an observed day have no long-form rows: they keep a row of zero sums
+    base = series.select(*keys_all).dropDuplicates(keys_all).join(basis.select(*group_cols).distinct(), group_cols,
+                                                                   "left_semi")
+    out = base.join(sums, keys_all, "left")
+    out = out.select(*keys_all, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in sums.columns if c not in keys_all])
     cols = [F.col(c) for c in out.columns if not c.startswith("_") and not c.startswith("coeff_") and c != "total_var"]
     cols += [F.col(f"coeff_{a}") for a in range(1, k + 1)]
     cols.append(F.col("total_var"))

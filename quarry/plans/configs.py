@@ -14,7 +14,6 @@ TEXT_FIELDS = ["experiment_name", "experiment_id", "problem_type", "estimator",
 
 def _typed(v, path: str, kind: str, sql_type: str):
     """The value at ``path`` when its JSON kind is ``kind`` (e.g. STRING, BOOLEAN), else NULL."""
-    node = F.expr(f"variant_get({v}, '{path}')")
     return F.when(F.expr(f"schema_of_variant(variant_get({v}, '{path}'))") == kind,
                   F.expr(f"variant_get({v}, '{path}', '{sql_type}')"))
 
@@ -27,16 +26,19 @@ def parse_configs(docs: DataFrame, doc_col: str = "doc") -> tuple[DataFrame, Dat
     given as text holding a number is read as that number.
     """
     v = docs.withColumn("_v", F.expr(f"try_parse_json({doc_col})"))
-    is_obj = F.col("_v").isNotNull() & F.expr("schema_of_variant(_v)").startswith("OBJECT")
+    text = F.trim(F.col(doc_col))
+    # the variant parser stops after the first value, so text after the object is checked apart
+    is_obj = (F.col("_v").isNotNull() & F.expr("schema_of_variant(_v)").startswith("OBJECT")
+              & text.startswith("{") & text.endswith("}"))
     good = v.filter(is_obj)
     bad = v.filter(~is_obj | F.col("_v").isNull()).drop("_v")
     cols = [F.col("config_id")]
     for f in TEXT_FIELDS:
         cols.append(_typed("_v", f"$.{f}", "STRING", "string").alias(f))
     cols.append(_typed("_v", "$.fit_gird", "BOOLEAN", "boolean").alias("fit_gird"))
-    ev = F.expr("variant_get(_v, '$.model_monitor.evaluator')")
-    ev_ok = F.expr("schema_of_variant(variant_get(_v, '$.model_monitor.evaluator'))") == "ARRAY<STRING>"
-    cols.append(F.when(ev_ok, F.expr("variant_get(_v, '$.model_monitor.evaluator', 'array<string>')")).alias("evaluators"))
+    ev_kind = F.expr("schema_of_variant(variant_get(_v, '$.model_monitor.evaluator'))")
+    cols.append(F.when(ev_kind == "ARRAY<STRING>", F.expr("variant_get(_v, '$.model_monitor.evaluator', 'array<string>')"))
+                .when(ev_kind == "ARRAY<VOID>", F.array().cast("array<string>")).alias("evaluators"))
     th_kind = F.expr("schema_of_variant(variant_get(_v, '$.model_monitor.threshold'))")
     numeric = th_kind.startswith("DECIMAL") | th_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     th = (F.when(numeric, F.expr("variant_get(_v, '$.model_monitor.threshold', 'double')"))

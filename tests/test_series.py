@@ -137,3 +137,14 @@ def test_smooth_matches_numpy(spark, tiny):
         w = x[k][max(0, i - 10): i + 11]
         w = w[np.isfinite(w)]
         assert (got[i] is None and len(w) == 0) or math.isclose(got[i], w.mean(), rel_tol=1e-12)
+
+
+def test_decompose_keeps_series_without_observations(spark):
+    df = series_df(spark, [[3.0, None, 5.0], [None, None, None]], 3)
+    u = [1 / math.sqrt(3)] * 3
+    basis = spark.createDataFrame([("M", d + 1, 1.0, u[d]) for d in range(3)], "measurement string, day int, m double, u_1 double")
+    rows = {r["station"]: r for r in S.decompose(df, ["station", "year"], ["measurement"], basis, 1).collect()}
+    empty = rows["s1"]
+    assert empty["coeff_1"] == 0.0 and empty["total_var"] == 0.0 and empty["res_mean"] is None and empty["res_1"] is None
+    rec = {r["station"]: r["reconstruction"] for r in S.reconstruct(df, ["station", "year"], ["measurement"], basis, 1, d=3).collect()}
+    assert rec["s1"] == [1.0, 1.0, 1.0]
