@@ -85,9 +85,16 @@ def tail_bounds(long_df: DataFrame, by: list[str], value: str = "value", ps=(100
     return out.select(*cols)
 
 
-def _salted(df: DataFrame, group_cols: list[str], salt_keys: list[str], rows_per_task: int) -> DataFrame:
-    """Spread each group over ceil(rows / rows_per_task) salts so no task holds a hot group."""
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_g_rows"))
+def _salted(df: DataFrame, group_cols: list[str], salt_keys: list[str], rows_per_task: int,
+            size_source: DataFrame | None = None) -> DataFrame:
+    """Spread each group over ceil(rows / rows_per_task) salts so no task holds a hot group.
+
+    Group sizes come from ``size_source`` when given (any table with one row per series and the
+    group columns, such as the key columns of the stored table), so the series themselves are not
+    computed twice. The sizes only choose salt counts and may overestimate.
+    """
+    src = size_source if size_source is not None else df
+    sizes = src.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_g_rows"))
     salts = F.greatest(F.lit(1), F.ceil(F.col("_g_rows") / F.lit(rows_per_task))).cast("long")
     sized = df.join(sizes.select(*group_cols, salts.alias("_salts")), group_cols, "left")
     salt = F.pmod(F.xxhash64(*[F.col(k) for k in salt_keys]), F.col("_salts"))
@@ -95,7 +102,7 @@ def _salted(df: DataFrame, group_cols: list[str], salt_keys: list[str], rows_per
 
 
 def gram_partials(df: DataFrame, group_cols: list[str], salt_keys: list[str], col: str = "day_values",
-                  d: int = 365, rows_per_task: int = 200_000) -> DataFrame:
+                  d: int = 365, rows_per_task: int = 200_000, size_source: DataFrame | None = None) -> DataFrame:
     """Per group, summed over its series: O = Z'Z, NO = M'M, E = column sums, NE = column counts.
 
     Z is the zero-filled batch of series and M its 0/1 observation mask. Rows are exchanged by
@@ -107,7 +114,7 @@ def gram_partials(df: DataFrame, group_cols: list[str], salt_keys: list[str], co
     spark = df.sparkSession
     ship_package(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    salted = _salted(df.select(*group_cols, *salt_keys, col), group_cols, salt_keys, rows_per_task)
+    salted = _salted(df.select(*group_cols, *salt_keys, col), group_cols, salt_keys, rows_per_task, size_source)
     run_keys = [*group_cols, "_salt"]
     staged = (salted.repartition(n_parts, *[F.col(c) for c in run_keys])
               .sortWithinPartitions(*run_keys).select(*run_keys, col))

@@ -27,6 +27,11 @@ def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack(raw, "day_values", DAYS, "float16", count_col="n_observed")
 
 
+def series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns of the distinct series, read without the day-value cells (for sizing groups)."""
+    return table(spark, data_dir, "weather_series").select(*KEYS, "state").dropDuplicates(KEYS)
+
+
 def usable_series(series: DataFrame, max_gaps: int = MAX_GAPS) -> DataFrame:
     """Series with at most ``max_gaps`` missing days."""
     return series.filter(F.lit(DAYS) - F.col("n_observed") <= max_gaps)
@@ -70,13 +75,14 @@ def weather_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-aware covariance between days, per measurement, over all distinct series."""
     s = distinct_series(spark, data_dir)
-    partials = S.gram_partials(s, ["measurement"], ["station", "year"])
+    partials = S.gram_partials(s, ["measurement"], ["station", "year"], size_source=series_keys(spark, data_dir))
     return S.covariance_table(partials, ["measurement"])
 
 
 def _pca(spark: SparkSession, data_dir: str, group_cols: list[str], k: int) -> DataFrame:
     s = usable_series(distinct_series(spark, data_dir))
-    partials = S.gram_partials(s, group_cols, ["station", "year"] + [c for c in ["measurement"] if c not in group_cols])
+    partials = S.gram_partials(s, group_cols, ["station", "year"] + [c for c in ["measurement"] if c not in group_cols],
+                               size_source=series_keys(spark, data_dir))
     return S.pca_table(partials, group_cols, k)
 
 
