@@ -478,3 +478,47 @@ def movie_mlp_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_neumf_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _neural(spark, data_dir, neural.NetSpec("neumf", mf_dim=10, layers=(64, 32, 16, 8)))
+
+
+# ---- further rating and catalogue reports ----
+
+from quarry.operators.aggregates import extreme_by_length, spread  # noqa: E402
+
+
+def movie_title_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest and longest catalogue title (ties to the lexically last), with their lengths."""
+    t = extreme_by_length(table(spark, data_dir, "movies").filter(F.col("title").isNotNull()), "title")
+    return t.select("shortest", F.length("shortest").alias("shortest_len"), "longest",
+                    F.length("longest").alias("longest_len"))
+
+
+MOVIE_TITLE_EXTREMES_SQL = """
+SELECT s.title AS shortest, length(s.title) AS shortest_len, l.title AS longest, length(l.title) AS longest_len
+FROM (SELECT title FROM movies WHERE title IS NOT NULL ORDER BY length(title), title DESC LIMIT 1) s,
+     (SELECT title FROM movies WHERE title IS NOT NULL ORDER BY length(title) DESC, title DESC LIMIT 1) l"""
+
+
+def rating_user_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: number, mean, population stddev, lowest and highest of their current ratings."""
+    m = matrix(spark, data_dir)
+    s = spread(m, ["user_id"], "rating")
+    n = m.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return n.join(s, "user_id").select("user_id", "n_ratings", "mean", "stddev_pop", "min", "max")
+
+
+RATING_USER_SPREAD_SQL = f"""WITH {MATRIX_CTE}
+SELECT user_id, count(*)::BIGINT AS n_ratings, avg(rating) AS mean, stddev_pop(rating) AS stddev_pop,
+       min(rating) AS min, max(rating) AS max FROM matrix GROUP BY user_id"""
+
+
+def movie_tags_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films that carry tags but have no rating, with their tag rows and distinct taggers."""
+    tags = table(spark, data_dir, "movie_tags")
+    rated = table(spark, data_dir, "ratings").select("movie_id")
+    lone = tags.join(rated, "movie_id", "left_anti")
+    return lone.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_tags"), F.countDistinct("user_id").alias("n_taggers"))
+
+
+MOVIE_TAGS_UNRATED_SQL = """
+SELECT movie_id, count(*)::BIGINT AS n_tags, count(DISTINCT user_id)::BIGINT AS n_taggers FROM movie_tags
+WHERE movie_id NOT IN (SELECT movie_id FROM ratings) GROUP BY movie_id"""
