@@ -27,7 +27,7 @@ def export_trees(spark: SparkSession, model, path: str | None = None) -> DataFra
     or the predicted value (regressor) in ``leaf_values``.
     """
     path = path or scratch_path(spark, "tree_model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     tree_col = F.col("treeID") if "treeID" in data.columns else F.lit(0)
     n = F.col("nodeData") if "nodeData" in data.columns else F.struct(*[F.col(c) for c in data.columns])

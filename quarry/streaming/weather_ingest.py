@@ -1,10 +1,10 @@
 """Continuous ingestion of raw weather CSV files, with the same parsing and quarantine as the
 batch conversion (:func:`quarry.sources.lines.parse_wide_series`).
 
-New files in the landing folder are read as text; each micro-batch appends its good rows and its
-bad lines to two Parquet tables. Each batch writes into its own ``batch=<id>`` folder with
-overwrite, so a batch replayed after a failure replaces its own output, and the checkpoint makes a
-restarted query resume after the last committed batch: no line is lost or counted twice.
+Two streaming queries read the landing folder: one appends good rows to ``<out>/good``, the other
+appends bad lines to ``<out>/bad``. Both use Spark's Parquet file sink, whose commit log makes the
+output exactly-once: a batch replayed after a failure is not written twice, readers see only
+committed files, and a restarted query resumes from its checkpoint without losing lines.
 """
 
 from __future__ import annotations
@@ -19,31 +19,33 @@ DAYS = 365
 
 
 def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-          files_per_batch: int = 8, available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion. Landing files sit in ``source_file=<name>/`` folders, one line per row.
-
-    With ``available_now`` the query processes what has arrived and stops; otherwise it keeps
-    polling for new files.
-    """
+          files_per_batch: int = 8, available_now: bool = True) -> list[StreamingQuery]:
+    """Start the good-row and quarantine queries. Landing files sit in ``source_file=<name>/``
+    folders, one CSV line per text line. With ``available_now`` the queries process what has
+    arrived and stop; otherwise they poll for new files."""
     lines = (spark.readStream.format("text").schema("value string, source_file string")
              .option("maxFilesPerTrigger", files_per_batch).load(landing_dir)
              .select("source_file", F.col("value").alias("line")))
+    good, bad = parse_wide_series(lines, "line", DAYS)
+    queries = []
+    for name, df in (("good", good), ("bad", bad.select("source_file", "line"))):
+        w = (df.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
+             .option("checkpointLocation", f"{checkpoint_dir}/{name}").outputMode("append"))
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+        queries.append(w.start())
+    return queries
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_wide_series(batch, "line", DAYS)
-        good.write.mode("overwrite").parquet(f"{out_dir}/good/batch={batch_id}")
-        bad.select("source_file", "line").write.mode("overwrite").parquet(f"{out_dir}/bad/batch={batch_id}")
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def run_available(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> None:
+    """Ingest everything that has arrived, then return."""
+    for q in start(spark, landing_dir, out_dir, checkpoint_dir):
+        q.awaitTermination()
 
 
 def good_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All good rows ingested so far."""
-    return (spark.read.schema(f"station string, measurement string, year int, day_values array<double>, batch long")
-            .parquet(f"{out_dir}/good").drop("batch"))
+    """All good rows committed so far."""
+    return spark.read.parquet(f"{out_dir}/good")
 
 
 def bad_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("source_file string, line string, batch long").parquet(f"{out_dir}/bad").drop("batch")
+    return spark.read.parquet(f"{out_dir}/bad")

@@ -23,9 +23,9 @@ def test_weather_ingest_quarantines_and_resumes(spark, tmp_path):
     wave1 = spark.createDataFrame([(good, "a.csv"), ("", "a.csv"), (good, "a.csv")], "line string, source_file string")
     wave2 = spark.createDataFrame([("bad,line", "b.csv"), (good.replace("S1", "S2"), "b.csv")], "line string, source_file string")
     wave1.write.partitionBy("source_file").text(landing)
-    weather_ingest.start(spark, landing, out, ckpt).awaitTermination()
+    weather_ingest.run_available(spark, landing, out, ckpt)
     wave2.write.mode("append").partitionBy("source_file").text(landing)
-    weather_ingest.start(spark, landing, out, ckpt).awaitTermination()
+    weather_ingest.run_available(spark, landing, out, ckpt)
     rows = sorted(r["station"] for r in weather_ingest.good_rows(spark, out).collect())
     assert rows == ["S1", "S1", "S2"]
     assert weather_ingest.bad_lines(spark, out).count() == 2
