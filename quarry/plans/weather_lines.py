@@ -83,11 +83,11 @@ def checked_csv(lines: DataFrame, sample_lines: int = 10, header_prefix: str = H
         F.max(F.when(F.col("kind") == "conflict", 1).otherwise(0)).alias("_conflict")).join(widths, "source_file")
     j = data.join(schema, "source_file", "left")
     f = fields(F.col("line"))
-    fits = F.forall(F.transform(F.sequence(F.lit(0), F.size(f) - 1), lambda i: F.struct(
-        i.alias("i"), _kind(F.get(f, i)).alias("k"))),
-        lambda s: (s["k"] == "empty") | (F.try_element_at(F.col("_kinds"), s["i"]) == "str")
-        | ((F.try_element_at(F.col("_kinds"), s["i"]) == "float") & s["k"].isin("int", "float"))
-        | (F.try_element_at(F.col("_kinds"), s["i"]) == s["k"]))
+    # one pass over the split fields: each element with its position, checked against the file's kinds
+    fits = F.forall(F.transform(f, lambda x, i: F.struct(i.alias("i"), _kind(x).alias("k"),
+                                                          F.try_element_at(F.col("_kinds"), i).alias("want"))),
+                    lambda s: (s["k"] == "empty") | (s["want"] == "str")
+                    | ((s["want"] == "float") & s["k"].isin("int", "float")) | (s["want"] == s["k"]))
     reason = (F.when(F.col("_kinds").isNull(), "no sample lines")
               .when((F.col("_conflict") == 1) | (F.col("_w0") != F.col("_w1")), "types disagree in first lines")
               .when(F.size(f) != F.col("_w0"), "wrong number of fields")
