@@ -407,3 +407,34 @@ def factor_share(df: DataFrame, by: list[str], factors: list[str], value: str) -
         F.sum(F.col("_n") * F.col("_v")).alias("_ssw"))
     sst = F.col("_ssb") + F.col("_ssw")
     return out.select(*by, "factor", "n_series", F.when(sst != 0, F.col("_ssb") / sst).alias("share"))
+
+
+def day_slot(date: Column) -> Column:
+    """0-based slot of a date in a 365-slot year: day of year - 1, one less after 28 February in
+    leap years; 29 February itself gives NULL."""
+    year = F.year(date)
+    doy = F.dayofyear(date)
+    leap = F.dayofmonth(F.last_day(F.make_date(year, F.lit(2), F.lit(1)))) == 29
+    return F.when(leap & (doy == 60), None).when(leap & (doy > 60), doy - 2).otherwise(doy - 1)
+
+
+def to_series(df: DataFrame, keys: list[str], date_col: str, value_col: str, d: int = 365) -> DataFrame:
+    """Dated values to one row per (keys, year): ``day_values`` with the daily mean in each slot
+    (NULL for days without values, 29 February left out) and ``n_days``.
+
+    Values are averaged per day first (partial aggregation), so each collected list holds at
+    most 365 entries per series.
+    """
+    dt = F.col(date_col)
+    daily = (df.select(*keys, F.year(dt).alias("year"), day_slot(dt).alias("slot"), F.col(value_col).alias("_v"))
+             .filter(F.col("slot").isNotNull())
+             .groupBy(*keys, "year", "slot").agg(F.avg("_v").alias("_m")))
+    per = daily.groupBy(*keys, "year").agg(F.map_from_entries(F.collect_list(F.struct("slot", "_m"))).alias("_map"))
+    arr = F.transform(F.sequence(F.lit(0), F.lit(d - 1)), lambda i: F.try_element_at(F.col("_map"), i))
+    return per.select(*keys, "year", arr.alias("day_values"), F.size("_map").alias("n_days"))
+
+
+def from_series(df: DataFrame, keys: list[str], col: str = "day_values") -> DataFrame:
+    """Inverse of :func:`to_series` in long form: one row per observed slot (0-based)."""
+    return (df.select(*keys, F.posexplode(col).alias("slot", "value"))
+            .filter(F.col("value").isNotNull()))

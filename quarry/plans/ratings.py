@@ -15,6 +15,7 @@ from quarry.functions.draws import keyed_draw
 from quarry.functions.text import collapse_whitespace
 from quarry.operators.ordering import dense_index, global_rank, top_k_per_group
 from quarry.operators.recommend import active_ratings, item_neighbors, rating_matrix, title_ratios
+from quarry.operators.series import to_series
 from quarry.sources.tables import table
 
 SPLIT_SEED = 99
@@ -296,17 +297,8 @@ def utc_date(epoch_seconds):
 def movie_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """365-slot yearly series of daily mean rating per film; 29 February is left out."""
     r = table(spark, data_dir, "ratings").filter(F.col("rated_at").isNotNull()).distinct()
-    dt = utc_date(F.col("rated_at"))
-    year = F.year(dt)
-    doy = F.dayofyear(dt)
-    leap = F.dayofmonth(F.last_day(F.make_date(year, F.lit(2), F.lit(1)))) == 29
-    slot = F.when(leap & (doy == 60), None).when(leap & (doy > 60), doy - 2).otherwise(doy - 1)
-    daily = (r.select("movie_id", year.alias("year"), slot.alias("slot"), "rating")
-             .filter(F.col("slot").isNotNull())
-             .groupBy("movie_id", "year", "slot").agg(F.avg("rating").alias("m")))
-    per = daily.groupBy("movie_id", "year").agg(F.map_from_entries(F.collect_list(F.struct("slot", "m"))).alias("_m"))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(364)), lambda i: F.try_element_at(F.col("_m"), i))
-    return per.select("movie_id", "year", arr.alias("day_values"), F.size("_m").alias("n_days"))
+    dated = r.select("movie_id", utc_date(F.col("rated_at")).alias("day"), "rating")
+    return to_series(dated, ["movie_id"], "day", "rating")
 
 
 def eval_rmse_movie_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,3 +148,14 @@ def test_decompose_keeps_series_without_observations(spark):
     assert empty["coeff_1"] == 0.0 and empty["total_var"] == 0.0 and empty["res_mean"] is None and empty["res_1"] is None
     rec = {r["station"]: r["reconstruction"] for r in S.reconstruct(df, ["station", "year"], ["measurement"], basis, 1, d=3).collect()}
     assert rec["s1"] == [1.0, 1.0, 1.0]
+
+
+def test_to_series_leap_years(spark):
+    import datetime as dt
+    rows = [(1, dt.date(2024, 2, 28), 1.0), (1, dt.date(2024, 2, 29), 9.0), (1, dt.date(2024, 3, 1), 3.0),
+            (1, dt.date(2024, 3, 1), 5.0), (1, dt.date(2023, 12, 31), 2.0), (1, dt.date(2024, 12, 31), 7.0)]
+    df = spark.createDataFrame(rows, "k long, day date, v double")
+    got = {r["year"]: r for r in S.to_series(df, ["k"], "day", "v").collect()}
+    y24 = got[2024]["day_values"]
+    assert y24[58] == 1.0 and y24[59] == 4.0 and y24[364] == 7.0 and got[2024]["n_days"] == 3
+    assert got[2023]["day_values"][364] == 2.0
