@@ -430,10 +430,10 @@ def movie_als_recommend_new_user(spark: SparkSession, data_dir: str, n: int = 10
     added = liked.select(F.lit(new_user).cast("long").alias("user_id"), "movie_id", F.lit(5.0).alias("rating"))
     data = m.unionByName(added)
     maps = als.id_maps(data)
-    model = als.estimator(20, 0.05, 10, maps=maps).fit(als.with_int_ids(data, maps))
+    fitted = als.fit(data, 20, 0.05, 10, maps=maps)
     candidates = (m.select("movie_id").distinct().join(liked, "movie_id", "left_anti")
                   .select(F.lit(new_user).cast("long").alias("user_id"), "movie_id"))
-    scored = model.transform(als.with_int_ids(candidates, maps)).select("movie_id", "prediction")
+    scored = als.predict(fitted, candidates, maps).select("movie_id", "prediction")
     top = top_k_per_group(scored.withColumn("_g", F.lit(0)), ["_g"],
                           [F.col("prediction").desc(), F.col("movie_id").asc()], n)
     # no favourite matched: the new user has no ratings, and ALS drops unseen users
@@ -455,7 +455,7 @@ def _neural(spark: SparkSession, data_dir: str, spec: neural.NetSpec) -> DataFra
     train = m.filter(F.col("draw") < 0.72).drop("draw")
     valid = m.filter((F.col("draw") >= 0.72) & (F.col("draw") < 0.8)).drop("draw")
     test = m.filter(F.col("draw") >= 0.8).drop("draw")
-    h = neural.train(spec, train, valid, test, max_epochs=30, patience=10)
+    h = neural.train(spec, train, valid, test, max_epochs=30, patience=10, shards=neural.shard_count(train))
     rows = [(e, float(tr), float(v) if v is not None else None, h.test_rmse) for e, tr, v in h.epochs]
     return spark.createDataFrame(rows, "epoch int, train_rmse double, validation_rmse double, test_rmse double")
 
