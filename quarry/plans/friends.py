@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.metrics import binary_auc, threshold_curve, weighted_class_metrics
+from quarry.operators.metrics import binary_auc, weighted_class_metrics
 from quarry.sources.tables import table
 
 INT_FEATURES = ["user_contact_book_size", "user_app_contacts_in_book", "user_story_post_score_7d",

@@ -6,8 +6,6 @@ Most jobs start from the rating matrix: one current rating per (user, film), the
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -461,7 +459,7 @@ def _neural(spark: SparkSession, data_dir: str, spec: neural.NetSpec) -> DataFra
 
 
 def movie_gmf_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _neural(spark, data_dir, neural.NetSpec("gmf", mf_dim=10))
+    return _neural(spark, data_dir, neural.NetSpec("gmf", mf_dim=10, reg=1e-3))
 
 
 def movie_mlp_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.operators.recommend import item_neighbors, rating_matrix, similarity_ratio, title_ratios
 
