@@ -97,7 +97,8 @@ def item_neighbors(active: DataFrame, k: int = 10, items: DataFrame | None = Non
     """The k nearest other items of each item by cosine distance of rating vectors (unrated as 0).
 
     Rows (item, rank, neighbor_id, distance), nearest first, ties by neighbour id. Pairs sharing a
-    user come from a self-join on user (adaptive skew-join splitting handles heavy users); items
+    user come from a self-join on user (adaptive skew-join splitting handles heavy users); the work
+    grows with the sum of squared user degrees, which is inherent to exact all-item neighbours; items
     sharing no user have distance 1 and fill the list from the smallest ids when fewer than k
     items share a user. ``items`` restricts the query side to those ids.
     """
@@ -105,8 +106,14 @@ def item_neighbors(active: DataFrame, k: int = 10, items: DataFrame | None = Non
     left = active if items is None else active.join(items.select(item), item, "left_semi")
     a = left.select(F.col(user), F.col(item).alias("_a"), F.col(rating).alias("_ra"))
     b = active.select(F.col(user), F.col(item).alias("_b"), F.col(rating).alias("_rb"))
-    dots = (a.join(b, user).filter(F.col("_a") != F.col("_b"))
-            .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
+    if items is None:
+        # every unordered pair once (a < b), summed, then mirrored: half the pairs of a full self-join
+        half = (a.join(b, user).filter(F.col("_a") < F.col("_b"))
+                .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
+        dots = half.unionByName(half.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "_dot"))
+    else:
+        dots = (a.join(b, user).filter(F.col("_a") != F.col("_b"))
+                .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
     na = norms.select(F.col(item).alias("_a"), F.col("_norm").alias("_na"))
     nb = norms.select(F.col(item).alias("_b"), F.col("_norm").alias("_nb"))
     shared = (dots.join(na, "_a").join(nb, "_b")
