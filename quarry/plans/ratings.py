@@ -156,8 +156,8 @@ def movie_fuzzy_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue titles matching each typed title with ratio >= 60, best first (ties: larger id)."""
     movies = table(spark, data_dir, "movies").select("movie_id", "title")
     matches = title_ratios(movies, TITLE_QUERIES, "title", 60)
-    ranked = top_k_per_group(matches, ["query"], [F.col("ratio").desc(), F.col("movie_id").desc()],
-                             k=2 ** 31 - 1)
+    # every match is ranked, so the ranking is range-partitioned rather than one window per query
+    ranked = global_rank(matches, [F.col("ratio").desc(), F.col("movie_id").desc()], group_cols=["query"])
     return ranked.select("query", "movie_id", "title", "ratio", F.col("rank").cast("int").alias("rank"))
 
 
