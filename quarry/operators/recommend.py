@@ -110,7 +110,10 @@ def item_neighbors(active: DataFrame, k: int = 10, items: DataFrame | None = Non
         # every unordered pair once (a < b), summed, then mirrored: half the pairs of a full self-join
         half = (a.join(b, user).filter(F.col("_a") < F.col("_b"))
                 .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
-        dots = half.unionByName(half.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"), "_dot"))
+        both = F.array(F.struct(F.col("_a").alias("x"), F.col("_b").alias("y")),
+                       F.struct(F.col("_b").alias("x"), F.col("_a").alias("y")))
+        dots = half.select(F.explode(both).alias("_p"), "_dot").select(
+            F.col("_p.x").alias("_a"), F.col("_p.y").alias("_b"), "_dot")
     else:
         dots = (a.join(b, user).filter(F.col("_a") != F.col("_b"))
                 .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
