@@ -302,7 +302,8 @@ def decompose(series: DataFrame, keys: list[str], group_cols: list[str], basis:
     res_mean = sum d^2 / total_var; res_j = sum over observed days of (d - sum_{l<=j} coeff_l U_l)^2
     / sum d^2, expanded as D - 2 sum c_l^2 + sum c_l c_m G_lm with G the Gram matrix of the basis
     over the observed days. Everything is one grouped sum over the long form; NULL on a zero
-    denominator. Series of groups without a basis give no row.
+    denominator. Series of groups without a basis give no row. ``series`` holds one row per
+    series (deduplicate before calling).
     """
     lf = long_form(series, keys + [c for c in group_cols if c not in keys], col)
     j = lf.join(basis, group_cols + ["day"])
@@ -315,8 +316,7 @@ def decompose(series: DataFrame, keys: list[str], group_cols: list[str], basis:
     keys_all = keys + [c for c in group_cols if c not in keys]
     sums = j.groupBy(*keys_all).agg(*aggs)
     # series without an observed day have no long-form rows: they keep a row of zero sums
-    base = series.select(*keys_all).dropDuplicates(keys_all).join(basis.select(*group_cols).distinct(), group_cols,
-                                                                   "left_semi")
+    base = series.select(*keys_all).join(basis.select(*group_cols).distinct(), group_cols, "left_semi")
     out = base.join(sums, keys_all, "left")
     out = out.select(*keys_all, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in sums.columns if c not in keys_all])
     cols = [F.col(c) for c in out.columns if not c.startswith("_") and not c.startswith("coeff_") and c != "total_var"]

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.draws import keyed_draw
+from quarry.operators import boosting
 from quarry.operators.metrics import binary_auc, weighted_class_metrics
+from quarry.operators.models import probability_of
 from quarry.sources.tables import table
 
+
 INT_FEATURES = ["user_contact_book_size", "user_app_contacts_in_book", "user_story_post_score_7d",
                 "user_message_sent_score_7d", "friend_contact_book_size", "friend_app_contacts_in_book",
                 "friend_story_post_score_7d", "friend_message_sent_score_7d", "friend_counting_score",
@@ -113,12 +119,6 @@ SELECT a.n, a.auc_roc AS auc, CASE WHEN pp > 0 THEN tp / pp END AS precision, CA
 
 # ---- models predicting whether a suggested friend is added ----
 
-from pyspark.ml.classification import RandomForestClassifier  # noqa: E402
-from pyspark.ml.feature import VectorAssembler  # noqa: E402
-
-from quarry.functions.draws import keyed_draw  # noqa: E402
-from quarry.operators import boosting  # noqa: E402
-from quarry.operators.models import probability_of  # noqa: E402
 
 MODEL_FEATURES = INT_FEATURES + ["in_book"]
 PAIR_SEED = 24

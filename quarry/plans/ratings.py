@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from quarry.functions.draws import keyed_draw
 from quarry.functions.text import collapse_whitespace
+from quarry.operators import als
+from quarry.operators import neural
+from quarry.operators.aggregates import extreme_by_length, spread
+from quarry.operators.metrics import rmse as rmse_of
+from quarry.operators.models import best_index
 from quarry.operators.ordering import dense_index, global_rank, top_k_per_group
 from quarry.operators.recommend import active_ratings, item_neighbors, rating_matrix, title_ratios
 from quarry.operators.series import to_series
 from quarry.sources.tables import table
 
+
 SPLIT_SEED = 99
 ACTIVE_MIN = 50
 FAVOURITES = ["orvelan rises", "Kalo"]
@@ -361,9 +367,6 @@ def tag_frequent_items(spark: SparkSession, data_dir: str, support: float = 0.01
 
 # ---- matrix factorisation ----
 
-from quarry.operators import als  # noqa: E402
-from quarry.operators.metrics import rmse as rmse_of  # noqa: E402
-from quarry.operators.models import best_index  # noqa: E402
 
 ALS_RANKS = [8, 10, 12, 14, 16, 18, 20]
 ALS_REGS = [0.001, 0.01, 0.05, 0.1, 0.2]
@@ -441,8 +444,6 @@ def movie_als_recommend_new_user(spark: SparkSession, data_dir: str, n: int = 10
 
 # ---- neural recommenders ----
 
-from quarry.operators import neural  # noqa: E402
-
 
 def _neural(spark: SparkSession, data_dir: str, spec: neural.NetSpec) -> DataFrame:
     """Train on draw < 0.72, validate on 0.72 <= draw < 0.8 (a tenth of the training rows), test on
@@ -472,8 +473,6 @@ def movie_neumf_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- further rating and catalogue reports ----
 
-from quarry.operators.aggregates import extreme_by_length, spread  # noqa: E402
-
 
 def movie_title_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortest and longest catalogue title (ties to the lexically last), with their lengths."""

@@ -12,6 +12,7 @@ def test_wide_series_good_plus_bad_equals_input(spark, tiny):
 
 
 def test_wide_series_rules(spark):
+    # made-up lines: one good, then a header, a blank, an extra comma, a non-number and a bad year
     ok = "S,TMAX,1990," + ",".join(["1"] * 364 + [""])
     rows = [(ok,), ("station,measurement,year," + ",".join(["d"] * 365),), ("",), (ok + ",",),
             (ok.replace(",1,", ",x,", 1),), ("S,TMAX,19x0," + ",".join(["1"] * 365),)]

@@ -19,6 +19,7 @@ def test_rating_stats_survive_restart(spark, tmp_path):
 
 def test_weather_ingest_quarantines_and_resumes(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # made-up CSV lines, with a blank and a broken line among them
     good = "S1,TMAX,2001," + ",".join(["5"] * 365)
     wave1 = spark.createDataFrame([(good, "a.csv"), ("", "a.csv"), (good, "a.csv")], "line string, source_file string")
     wave2 = spark.createDataFrame([("bad,line", "b.csv"), (good.replace("S1", "S2"), "b.csv")], "line string, source_file string")
