@@ -134,11 +134,14 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def friend_pairs_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest of 30 trees (depth 8, seed 1234) trained on draw < 0.8, scored on the rest."""
+    """Random forest of 30 trees (depth 8, seed 1234, leaves of 5 rows or more) trained on draw < 0.8,
+    scored on the rest."""
     rows = model_rows(spark, data_dir)
     vec = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features").transform(rows)
     train, test = vec.filter(F.col("draw") < 0.8), vec.filter(F.col("draw") >= 0.8)
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=1234)
+    # leaves of at least 5 rows keep the averaged class shares from resting on single rows
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=1234,
+                                minInstancesPerNode=5)
     model = rf.fit(train)
     out = model.transform(test).select("encoded_user_id", "encoded_friend_user_id", "label",
                                        probability_of("probability", 1).alias("probability"))
