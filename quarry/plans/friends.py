@@ -152,7 +152,7 @@ def friend_pairs_boost(spark: SparkSession, data_dir: str, rounds: int = 100) ->
     """Logistic boosted trees (depth 3, rate 0.1) where a feature value 0 counts as missing."""
     rows = model_rows(spark, data_dir).withColumn("_part", F.when(F.col("draw") < 0.8, "train").otherwise("test"))
     model, scored = boosting.fit(rows, MODEL_FEATURES, "label", n_classes=2, rounds=rounds, depth=3, eta=0.1,
-                                 missing=0.0, set_col="_part", keep=("encoded_user_id", "encoded_friend_user_id",
+                                 missing=0.0, set_col="_part", n_bins=256, keep=("encoded_user_id", "encoded_friend_user_id",
                                                                      "label"))
     test = scored.filter(F.col("_set") == "test")
     return test.select("encoded_user_id", "encoded_friend_user_id", "label",
