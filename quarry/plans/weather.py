@@ -215,3 +215,13 @@ def weather_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cov = t["covariance"].groupBy("measurement").agg(F.count(F.lit(1)).alias("n_day_pairs"))
     return (t["moments"].join(t["tails"].drop("n_values"), "measurement").join(gaps, "measurement")
             .join(cov, "measurement").join(pca, "measurement", "left"))
+
+
+WEATHER_STATION_JOIN_SQL = """
+SELECT w.station, w.measurement, w.year, w.state, s.state AS station_state, s.latitude, s.longitude, s.dist_coast,
+       CASE WHEN s.elevation = -999.9 THEN NULL ELSE s.elevation END AS elevation, s.name
+FROM weather_series w LEFT JOIN stations s ON w.station = s.station"""
+
+
+WEATHER_WRITE_BY_STATE_SQL = """
+SELECT state, count(*)::BIGINT AS n_rows, count(DISTINCT station)::BIGINT AS n_stations FROM weather_series GROUP BY state"""

@@ -103,3 +103,24 @@ def weather_lines_checked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = checked_csv(table(spark, data_dir, "weather_lines"))
     bad.write.mode("errorifexists").parquet(scratch_path(spark, "weather_csv_quarantine"))
     return good
+
+
+WEATHER_LINES_TO_PARQUET_SQL = r"""
+WITH f AS (SELECT string_split(line, ',') AS p FROM weather_lines)
+SELECT p[1] AS station, p[2] AS measurement, CAST(p[3] AS INTEGER) AS year,
+       list_transform(p[4:368], lambda x: CASE WHEN x = '' THEN NULL ELSE CAST(x AS DOUBLE) END) AS day_values
+FROM f
+WHERE len(p) = 368 AND regexp_matches(p[3], '^[+-]?[0-9]+$') AND TRY_CAST(p[3] AS INTEGER) IS NOT NULL
+  AND list_bool_and(list_transform(p[4:368], lambda x: x = ''
+      OR regexp_matches(x, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')))"""
+
+
+WEATHER_FIELD_SPEC_PARSE_SQL = r"""
+WITH f AS (SELECT source_file, string_split(line, ',') AS p FROM weather_lines
+           WHERE NOT starts_with(line, 'station,measurement,year') AND trim(line) <> '')
+SELECT source_file, p[1] AS station, CASE WHEN len(p) >= 2 THEN p[2] END AS measurement,
+       CASE WHEN len(p) >= 3 AND regexp_matches(p[3], '^[+-]?[0-9]+$') THEN TRY_CAST(p[3] AS INTEGER) END AS year,
+       CASE WHEN len(p) >= 368 THEN list_transform(p[4:368], lambda x: CASE WHEN x = '' THEN NULL
+            WHEN regexp_matches(x, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(x AS DOUBLE) END)
+       END AS day_values
+FROM f"""
