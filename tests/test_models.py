@@ -78,3 +78,31 @@ def test_als_beats_the_mean_on_low_rank_ratings(spark):
     mean = train.agg(F.avg("rating")).collect()[0][0]
     base = rmse(test.withColumn("p", F.lit(mean)), "p", "rating").collect()[0]["rmse"]
     assert err < 0.5 * base
+
+
+def test_births_model_survives_save_and_reload(spark, tiny, tmp_path):
+    from quarry.plans import births
+    path = str(tmp_path / "births_model")
+    births.save_models(spark, tiny, path)
+    rows = births.model_rows(spark, tiny)
+    train = rows.filter(F.col("draw") < 0.7)
+    fitted = PipelineModel.load(f"{path}/fitted")
+    refit = Pipeline.load(f"{path}/unfitted").fit(train)
+    a, b = fitted.stages[-1], refit.stages[-1]
+    assert np.allclose(a.coefficients.toArray(), b.coefficients.toArray(), atol=1e-6)
+    assert abs(a.intercept - b.intercept) < 1e-6
+    direct = births.scored(births.logistic().fit(train), rows.filter(F.col("draw") >= 0.7))
+    loaded = births.score_saved(spark, tiny, path)
+    j = direct.join(loaded.withColumnRenamed("probability", "p2").withColumnRenamed("prediction", "q2"), "birth_id")
+    assert j.filter((F.abs(F.col("probability") - F.col("p2")) > 1e-12) | (F.col("prediction") != F.col("q2"))).count() == 0
+    assert j.count() == rows.filter(F.col("draw") >= 0.7).count()
+
+
+def test_vector_text_round_trip_is_exact(spark, tiny):
+    import pyarrow.parquet as pq
+
+    from quarry.plans.embeddings import vector_text_roundtrip
+    src = pq.read_table(f"{tiny}/embeddings.parquet").to_pandas().set_index("vec_id")
+    for r in vector_text_roundtrip(spark, tiny).collect():
+        assert r["parsed"] == [float(x) for x in src.loc[r["vec_id"]]["embedding"]]
+        assert " " not in r["text"] and r["text"].startswith("[")
