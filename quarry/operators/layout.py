@@ -22,3 +22,15 @@ def bucket_sizes(df: DataFrame, key: str, n: int) -> DataFrame:
     counts = df.groupBy(F.pmod(F.col(key), F.lit(n)).cast("int").alias("bucket")).agg(F.count(F.lit(1)).alias("n_rows"))
     all_b = spark.range(n).select(F.col("id").cast("int").alias("bucket"))
     return all_b.join(counts, "bucket", "left").select("bucket", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions than that.
+
+    Large inputs already come in many read splits and are returned unchanged; a small input with
+    heavy per-row work (regular expressions over long texts) otherwise runs on a few cores only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

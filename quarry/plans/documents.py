@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ascii_normalize, space_words, word_ngrams
+from quarry.operators.layout import spread_if_narrow
 from quarry.sources.tables import table
 
 
 def word_counts(docs: DataFrame, col: str = "text") -> DataFrame:
     """Tokens between single spaces and line breaks, empty pieces dropped, case and punctuation kept."""
     # split on runs of separators, then drop the empty edge pieces after the explode
-    return (docs.select(F.explode(F.split(F.col(col), "[ \n]+")).alias("word")).filter(F.col("word") != "")
+    return (spread_if_narrow(docs.select(col)).select(F.explode(F.split(F.col(col), "[ \n]+")).alias("word"))
+            .filter(F.col("word") != "")
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -40,7 +42,7 @@ SELECT count(*)::BIGINT AS n_distinct, coalesce(sum(n), 0)::BIGINT AS n_total,
 
 def line_ngrams(docs: DataFrame, k: int = 2, col: str = "text") -> DataFrame:
     """Word k-grams of normalised lines (lines split at newlines)."""
-    lines = docs.select(F.explode(F.split(F.col(col), "\n")).alias("line"))
+    lines = spread_if_narrow(docs.select(col)).select(F.explode(F.split(F.col(col), "\n")).alias("line"))
     words = lines.select(space_words(ascii_normalize(F.col("line"))).alias("w"))
     return words.select(F.explode(word_ngrams(F.col("w"), k)).alias("gram"))
 
