@@ -46,3 +46,16 @@ def test_item_neighbors_match_brute_force(spark):
             nb, gd = got[(ia, rank)]
             assert math.isclose(gd, dist, abs_tol=1e-9)
             assert nb == ib or math.isclose(gd, dist, abs_tol=1e-9)
+
+
+def test_fuzzy_title_ranking_ties_to_larger_id(spark, tmp_path):
+    from quarry.plans.ratings import movie_fuzzy_title
+    # made-up catalogue: equal titles under two ids, and a weaker match
+    movies = spark.createDataFrame([(1, "Orvelan Rises (2009)", "Drama"), (7, "Orvelan Rises (2009)", "Drama"),
+                                    (3, "Orvelan Rise", "Drama"), (4, "Something Else", "Drama")],
+                                   "movie_id long, title string, genres string")
+    movies.write.parquet(str(tmp_path / "movies.parquet"))
+    got = [(r["movie_id"], r["rank"]) for r in movie_fuzzy_title(spark, str(tmp_path)).orderBy("rank").collect()
+           if r["query"] == "orvelan rises"]
+    # 'orvelan rise' scores 96; the two equal titles score 79 and tie to the larger id first
+    assert got == [(3, 1), (7, 2), (1, 3)]

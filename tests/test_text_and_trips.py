@@ -16,3 +16,21 @@ def test_floor_index_and_histogram_edges(spark):
     assert bands == [0, 0, 0, 1, 2, 2, None]
     h = {r["bin"]: r["n"] for r in histogram(df, "a", 0.0, 100.0, 20).collect()}
     assert h[-1] == 1 and h[0] == 2 and h[1] == 1 and h[19] == 1 and h[20] == 1 and len(h) == 22
+
+
+def test_survival_matches_brute_force(spark, tiny):
+    import math
+
+    import pyarrow.parquet as pq
+
+    from quarry.plans.trips import trip_amount_survival
+    t = pq.read_table(f"{tiny}/trips.parquet").to_pandas().dropna(subset=["total_amount"])
+    got = {(r["vendor_id"], r["amount"]): r for r in trip_amount_survival(spark, tiny).collect()}
+    for v, g in t.groupby("vendor_id"):
+        a = g["total_amount"].to_numpy()
+        mu, sd = a.mean(), a.std()
+        for x in sorted(set(a))[::7]:
+            r = got[(v, x)]
+            assert r["n_at_least"] == (a >= x).sum()
+            assert math.isclose(r["survival"], (a >= x).mean())
+            assert math.isclose(r["normal_tail"], 0.5 * math.erfc((x - mu) / (sd * math.sqrt(2))), rel_tol=1e-9, abs_tol=1e-12)
