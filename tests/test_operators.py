@@ -67,3 +67,31 @@ def test_user_accumulator_and_table_function(spark):
     assert sorted(r["n2"] for r in scaled.collect()) == [0, 6]
     centered = U.subtract_group_mean(kv, ["k"], "v")
     assert sorted(r["v"] for r in centered.collect()) == [-1.0, 0.0, 1.0]
+
+
+def test_bucket_by_modulo_places_keys(spark):
+    df = spark.range(0, 200).select(F.col("id").alias("k"))
+    placed = L.bucket_by_modulo(df, "k", 4).select("k", F.spark_partition_id().alias("p")).collect()
+    assert len(placed) == 200 and all(r["p"] == r["k"] % 4 for r in placed)
+
+
+def test_keyed_split_and_sample_are_reproducible(spark):
+    df = spark.range(0, 5000).select(F.col("id").alias("k"))
+    a = R.keyed_split(df, [6, 2, 2], 99, "k").groupBy("part").count().collect()
+    b = R.keyed_split(df.repartition(7), [6, 2, 2], 99, "k").groupBy("part").count().collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    shares = {r["part"]: r["count"] / 5000 for r in a}
+    assert abs(shares[0] - 0.6) < 0.03 and abs(shares[2] - 0.2) < 0.03
+    s1 = {r["k"] for r in R.keyed_sample(df, 0.1, 7, "k").collect()}
+    s2 = {r["k"] for r in R.keyed_sample(df.repartition(3), 0.1, 7, "k").collect()}
+    assert s1 == s2 and 350 < len(s1) < 650
+
+
+def test_melt_pivot_and_frequent(spark):
+    wide = spark.createDataFrame([(1, 2.0, None), (2, None, 4.0)], "id long, a double, b double")
+    long = {(r["id"], r["variable"]): r["value"] for r in A.melt(wide, ["id"], ["a", "b"]).collect()}
+    assert long == {(1, "a"): 2.0, (2, "b"): 4.0}
+    back = {r["id"]: (r["a"], r["b"]) for r in A.pivot(A.melt(wide, ["id"], ["a", "b"]), "id", "variable", "value", ["a", "b"]).collect()}
+    assert back == {1: (2.0, 0.0), 2: (0.0, 4.0)}
+    tags = spark.createDataFrame([("x",)] * 5 + [("y",)] * 1 + [("z",)] * 4, "t string")
+    assert sorted(r["t"] for r in A.frequent_items(tags, "t", 0.4).collect()) == ["x", "z"]
