@@ -71,21 +71,12 @@ def aggregate_by(df: DataFrame, keys: list[str], col: str, create: Callable, add
 
 def expand_rows(df: DataFrame, fn: Callable[..., list[tuple]], cols: list[str], schema: str) -> DataFrame:
     """User table function: ``fn(*values)`` yields zero or more output rows per input row, joined
-    laterally to the input row's columns."""
+    laterally to the input row's columns (a Python UDTF, Arrow-optimised)."""
     ship_package(df.sparkSession)
-    in_cols, out_names = list(df.columns), _names(schema)
-
-    def run(it):
-        for pdf in it:
-            out = []
-            for rec in pdf.to_dict("records"):
-                for extra in fn(*[rec[c] for c in cols]):
-                    out.append({**rec, **dict(zip(out_names, extra))})
-            yield pd.DataFrame(out, columns=in_cols + out_names)
-
-    full = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields) + ", " + schema
-    return df.mapInPandas(run, full)
 
+    class Expand:
+        def eval(self, *values):
+            yield from fn(*values)
 
-def _names(schema: str) -> list[str]:
-    return [part.strip().split()[0] for part in schema.split(",")]
+    table_fn = F.udtf(Expand, returnType=schema, useArrow=True)
+    return df.lateralJoin(table_fn(*[F.col(c).outer() for c in cols]))
