@@ -54,3 +54,23 @@ def experiment_config_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = parse_configs(table(spark, data_dir, "experiment_configs"))
     bad.select("config_id", "doc").write.mode("errorifexists").parquet(scratch_path(spark, "config_quarantine"))
     return good
+
+
+EXPERIMENT_CONFIG_EXTRACT_SQL = """
+SELECT config_id,
+  CASE WHEN json_type(doc, '$.experiment_name') = 'VARCHAR' THEN json_extract_string(doc, '$.experiment_name') END AS experiment_name,
+  CASE WHEN json_type(doc, '$.experiment_id') = 'VARCHAR' THEN json_extract_string(doc, '$.experiment_id') END AS experiment_id,
+  CASE WHEN json_type(doc, '$.problem_type') = 'VARCHAR' THEN json_extract_string(doc, '$.problem_type') END AS problem_type,
+  CASE WHEN json_type(doc, '$.estimator') = 'VARCHAR' THEN json_extract_string(doc, '$.estimator') END AS estimator,
+  CASE WHEN json_type(doc, '$.eval_metric') = 'VARCHAR' THEN json_extract_string(doc, '$.eval_metric') END AS eval_metric,
+  CASE WHEN json_type(doc, '$.fit_gird') = 'BOOLEAN' THEN json_extract(doc, '$.fit_gird')::BOOLEAN END AS fit_gird,
+  CASE WHEN json_type(doc, '$.model_monitor.evaluator') = 'ARRAY'
+            AND list_bool_and(list_transform(json_extract(doc, '$.model_monitor.evaluator[*]'), lambda e: json_type(e) = 'VARCHAR'))
+       THEN json_extract_string(doc, '$.model_monitor.evaluator[*]') END AS evaluators,
+  CASE WHEN json_type(doc, '$.model_monitor.threshold') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN json_extract(doc, '$.model_monitor.threshold')::DOUBLE
+       WHEN json_type(doc, '$.model_monitor.threshold') = 'VARCHAR'
+            THEN TRY_CAST(json_extract_string(doc, '$.model_monitor.threshold') AS DOUBLE) END AS threshold,
+  CASE WHEN json_type(doc, '$.model_monitor.is_vaild') = 'BOOLEAN' THEN json_extract(doc, '$.model_monitor.is_vaild')::BOOLEAN END AS is_vaild
+FROM experiment_configs
+WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' AND starts_with(trim(doc), '{') AND ends_with(trim(doc), '}')"""
