@@ -511,3 +511,14 @@ def movie_tags_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVIE_TAGS_UNRATED_SQL = """
 SELECT movie_id, count(*)::BIGINT AS n_tags, count(DISTINCT user_id)::BIGINT AS n_taggers FROM movie_tags
 WHERE movie_id NOT IN (SELECT movie_id FROM ratings) GROUP BY movie_id"""
+
+
+# Unicode white space spelled out for DuckDB's regular expressions (its \s is ASCII only).
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+TAG_FREQUENT_ITEMS_SQL = rf"""
+WITH t AS (SELECT lower(regexp_replace(regexp_replace(tag, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g')) AS tag
+           FROM movie_tags),
+c AS (SELECT tag, count(*) AS n FROM t WHERE tag <> '' GROUP BY tag)
+SELECT tag, n::BIGINT AS n_rows, n / (SELECT count(*) FROM movie_tags) AS share FROM c
+WHERE n >= 0.01 * (SELECT count(*) FROM movie_tags)"""
