@@ -522,3 +522,17 @@ WITH t AS (SELECT lower(regexp_replace(regexp_replace(tag, '^{_WS}+|{_WS}+$', ''
 c AS (SELECT tag, count(*) AS n FROM t WHERE tag <> '' GROUP BY tag)
 SELECT tag, n::BIGINT AS n_rows, n / (SELECT count(*) FROM movie_tags) AS share FROM c
 WHERE n >= 0.01 * (SELECT count(*) FROM movie_tags)"""
+
+
+MOVIE_YEAR_SERIES_SQL = r"""
+WITH r AS (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings WHERE rated_at IS NOT NULL),
+d AS (SELECT movie_id, CAST(make_timestamp(rated_at * 1000000) AS DATE) AS day, rating FROM r),
+s AS (SELECT movie_id, year(day) AS year, dayofyear(day) AS doy,
+             ((year(day) % 4 = 0 AND year(day) % 100 <> 0) OR year(day) % 400 = 0) AS leap, rating FROM d),
+t AS (SELECT movie_id, year, CASE WHEN leap AND doy = 60 THEN NULL WHEN leap AND doy > 60 THEN doy - 2 ELSE doy - 1 END AS slot,
+             rating FROM s),
+m AS (SELECT movie_id, year, slot, avg(rating) AS v FROM t WHERE slot IS NOT NULL GROUP BY movie_id, year, slot),
+g AS (SELECT movie_id, year, map(list(slot ORDER BY slot), list(v ORDER BY slot)) AS mp, count(*) AS n
+      FROM m GROUP BY movie_id, year)
+SELECT movie_id, year::INTEGER AS year, list_transform(range(0, 365), lambda i: mp[i]) AS day_values,
+       n::INTEGER AS n_days FROM g"""
