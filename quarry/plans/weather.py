@@ -225,3 +225,61 @@ FROM weather_series w LEFT JOIN stations s ON w.station = s.station"""
 
 WEATHER_WRITE_BY_STATE_SQL = """
 SELECT state, count(*)::BIGINT AS n_rows, count(DISTINCT station)::BIGINT AS n_stations FROM weather_series GROUP BY state"""
+
+
+# DuckDB form of the distinct series in long form: the half floats are decoded from the bytes
+# (little-endian: the second byte is the high one), NaN and infinity dropped.
+SERIES_LONG_CTE = r"""
+ws AS (SELECT DISTINCT ON (station, measurement, year) station, measurement, year, state, hex(day_values) AS hx
+       FROM weather_series),
+bits AS (SELECT station, measurement, year, state, i + 1 AS day,
+                ('0x' || substr(hx, 4 * i + 3, 2) || substr(hx, 4 * i + 1, 2))::INTEGER AS b
+         FROM ws, range(365) t(i)),
+long AS (SELECT station, measurement, year, state, day,
+                CASE WHEN b >> 15 = 1 THEN -1.0 ELSE 1.0 END
+                * CASE WHEN (b >> 10) & 31 = 0 THEN (b & 1023) * pow(2, -24)
+                       ELSE (1024 + (b & 1023)) * pow(2, ((b >> 10) & 31) - 25) END AS value
+         FROM bits WHERE (b >> 10) & 31 <> 31),
+obs AS (SELECT station, measurement, year, count(*) AS n, avg(value) AS m FROM long GROUP BY station, measurement, year)"""
+
+WEATHER_SERIES_LONG_SQL = f"""WITH {SERIES_LONG_CTE}
+SELECT station, measurement, year, state, day::INTEGER AS day, value FROM long"""
+
+SERIES_MOMENTS_SQL = f"""WITH {SERIES_LONG_CTE}
+SELECT measurement, count(*)::BIGINT AS n_values, avg(value) AS mean, stddev_pop(value) AS stddev_pop
+FROM long GROUP BY measurement"""
+
+SERIES_DAILY_PROFILE_SQL = f"""WITH {SERIES_LONG_CTE}
+SELECT measurement, day::INTEGER AS day, sum(value) AS e_sum, count(*)::BIGINT AS ne_count, avg(value) AS mean,
+       var_pop(value) AS var_pop, avg(value) - sqrt(var_pop(value)) AS mean_minus_std,
+       avg(value) + sqrt(var_pop(value)) AS mean_plus_std
+FROM long GROUP BY measurement, day"""
+
+WEATHER_GAP_DISTRIBUTION_SQL = f"""WITH {SERIES_LONG_CTE}
+SELECT ws.measurement, (365 - coalesce(obs.n, 0))::INTEGER AS gaps, count(*)::BIGINT AS n_series
+FROM ws LEFT JOIN obs USING (station, measurement, year) GROUP BY ws.measurement, 2"""
+
+SERIES_ROW_MEAN_SQL = f"""WITH {SERIES_LONG_CTE}
+SELECT ws.station, ws.measurement, ws.year, coalesce(obs.n, 0)::INTEGER AS n_observed, obs.m AS row_mean
+FROM ws LEFT JOIN obs USING (station, measurement, year)"""
+
+SERIES_TAIL_BOUNDS_SQL = f"""WITH {SERIES_LONG_CTE},
+s AS (SELECT measurement, value, row_number() OVER (PARTITION BY measurement ORDER BY value) - 1 AS pos,
+             count(*) OVER (PARTITION BY measurement) AS n FROM long)
+SELECT measurement, max(n)::BIGINT AS n_values,
+       max(CASE WHEN pos = floor(n / 100) THEN value END) AS low_100,
+       CASE WHEN floor(max(n) / 100) = 0 THEN max(value)
+            ELSE max(CASE WHEN pos = n - floor(n / 100) THEN value END) END AS high_100,
+       max(CASE WHEN pos = floor(n / 1000) THEN value END) AS low_1000,
+       CASE WHEN floor(max(n) / 1000) = 0 THEN max(value)
+            ELSE max(CASE WHEN pos = n - floor(n / 1000) THEN value END) END AS high_1000
+FROM s GROUP BY measurement"""
+
+WEATHER_COVERAGE_SQL = f"""WITH {SERIES_LONG_CTE},
+per AS (SELECT ws.station, count(*) AS n_series, count(DISTINCT ws.measurement) AS n_measurements,
+               min(ws.year) AS first_year, max(ws.year) AS last_year, sum(coalesce(obs.n, 0)) AS observed_days
+        FROM ws LEFT JOIN obs USING (station, measurement, year) GROUP BY ws.station)
+SELECT per.station, n_series::BIGINT AS n_series, n_measurements::BIGINT AS n_measurements,
+       first_year::INTEGER AS first_year, last_year::INTEGER AS last_year, observed_days::BIGINT AS observed_days,
+       s.name, (row_number() OVER (ORDER BY observed_days DESC, per.station))::INTEGER AS rank
+FROM per LEFT JOIN stations s ON s.station = per.station"""
