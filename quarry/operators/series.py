@@ -113,10 +113,10 @@ def gram_partials(df: DataFrame, group_cols: list[str], salt_keys: list[str], co
     """
     spark = df.sparkSession
     ship_package(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     salted = _salted(df.select(*group_cols, *salt_keys, col), group_cols, salt_keys, rows_per_task, size_source)
     run_keys = [*group_cols, "_salt"]
-    staged = (salted.repartition(n_parts, *[F.col(c) for c in run_keys])
+    # no explicit count: adaptive execution may coalesce small partitions of this exchange
+    staged = (salted.repartition(*[F.col(c) for c in run_keys])
               .sortWithinPartitions(*run_keys).select(*run_keys, col))
     key_fields = [f for f in staged.schema.fields if f.name in run_keys]
     out_schema = T.StructType(key_fields + [
