@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, packing
+from quarry.llm import bpe, packing, quality
 from quarry.sources.tables import table
 
 
@@ -16,3 +16,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-pair encoding of every document, as token counts and digests of ids and decoded text."""
     return bpe.encoding_digests(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of every document; its source is the host whose repeated lines count."""
+    return quality.quality_verdicts(table(spark, data_dir, "documents"))
