@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import bpe, packing, quality
+from quarry.llm import bpe, language, licenses, packing, quality, secrets
 from quarry.sources.tables import table
 
 
@@ -21,3 +22,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document; its source is the host whose repeated lines count."""
     return quality.quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    found = language.identify_languages(docs, language.learned_languages(docs))
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents that speaks of rights, with the licence family it names."""
+    return licenses.find_licenses(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate credentials in all documents, judged by a forest trained on findings labelled by rule."""
+    return secrets.find_secrets(table(spark, data_dir, "documents"), secrets.fit_forest(secrets.seed_findings(spark)))
