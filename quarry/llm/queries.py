@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language, licenses, packing, quality, secrets
+from quarry.llm import bpe, language, licenses, neartext, packing, quality, secrets
 from quarry.sources.tables import table
 
 
@@ -39,3 +39,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate credentials in all documents, judged by a forest trained on findings labelled by rule."""
     return secrets.find_secrets(table(spark, data_dir, "documents"), secrets.fit_forest(secrets.seed_findings(spark)))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and the one that stays of each group."""
+    return neartext.near_copies(table(spark, data_dir, "documents"))
