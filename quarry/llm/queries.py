@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language, licenses, neartext, packing, quality, secrets
+from quarry.llm import bpe, language, licenses, neartext, packing, quality, repeats, secrets, vectors
 from quarry.sources.tables import table
 
 
@@ -44,3 +44,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, and the one that stays of each group."""
     return neartext.near_copies(table(spark, data_dir, "documents"))
+
+
+def document_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that an earlier one has, as word counts and a digest of what stays."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings with one label."""
+    return vectors.near_vectors(table(spark, data_dir, "embeddings"))
