@@ -15,6 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.words import slices
 from quarry.session import ship_package
@@ -52,13 +53,8 @@ def sample_texts(labelled: DataFrame, texts: int = 60, longest: int = 8000) -> d
     return {lang: b"\n".join(map(letters_of, own)) for lang, own in out.items()}
 
 
-def identify_languages(docs: DataFrame, samples: dict[str, bytes], margin: float = 0.005) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for every document.
-
-    ``score`` is 0.5 if two languages fit alike and nears 1 as the best one leads. ``accepted`` is
-    false where its lead is below the part ``margin`` of the runner-up's size. A text that is null or
-    without letters is ``und`` with score 0, and so is every text if there are no samples.
-    """
+def judge_texts(docs: DataFrame, samples: dict[str, bytes], margin: float) -> DataFrame:
+    """All columns of ``docs``, which must have ``text``, then ``_lang``, ``_score`` and ``_accepted``."""
     ship_package(docs.sparkSession)
     names = sorted(samples)
 
@@ -81,12 +77,28 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], margin: float
                 best, next_best = sizes[order[0]], sizes[order[min(1, len(order) - 1)]]
                 lead = (next_best - best) / next_best if len(order) > 1 else 1.0
                 found.append((names[order[0]], float(1 - 0.5 * np.exp(-lead / 0.02)), bool(lead >= margin)))
-            langs, scores, accepted = zip(*found)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
-                                              pa.array(accepted, pa.bool_())], names=["doc_id", "lang_pred", "score", "accepted"])
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, "_lang", "_score", "_accepted"])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField("_lang", T.StringType()), T.StructField("_score", T.DoubleType()),
+                           T.StructField("_accepted", T.BooleanType())])
+    return docs.mapInArrow(work, schema)
+
+
+def identify_languages(docs: DataFrame, samples: dict[str, bytes], margin: float = 0.005) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for every document.
+
+    ``score`` is 0.5 if two languages fit alike and nears 1 as the best one leads. ``accepted`` is
+    false where its lead is below the part ``margin`` of the runner-up's size. A text that is null or
+    without letters is ``und`` with score 0, and so is every text if there are no samples.
+    """
+    return judge_texts(docs.select("doc_id", "text"), samples, margin).selectExpr(
+        "doc_id", "_lang as lang_pred", "_score as score", "_accepted as accepted")
+
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+def with_clear_language(docs: DataFrame, samples: dict[str, bytes], margin: float = 0.005) -> DataFrame:
+    """The documents whose language is accepted, with all their columns."""
+    return judge_texts(docs, samples, margin).filter("_accepted").select(*docs.columns)
 
 
 def held_out(doc_id: Column) -> Column:

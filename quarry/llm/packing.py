@@ -95,10 +95,43 @@ def pack_pieces(docs: DataFrame, length: int = 1024, separator: int = 0, vocabul
 def pack_sequences(docs: DataFrame, length: int = 1024, separator: int = 0, vocabulary: str | None = None) -> DataFrame:
     """The packed sequences themselves: ``sequence_id``, ``ids`` (binary) and the ``doc_ids`` in them, in order.
 
-    A sequence has ``length`` pieces at most, so no group is larger, whatever the documents' sizes.
+    Pieces come in order, so each task puts whole sequences together as it goes. Only the first and last
+    sequence of what a task reads can lack pieces; these boundary records are grouped.
     """
-    pieces = pack_pieces(docs, length, separator, vocabulary)
-    return (pieces.groupBy("sequence_id")
-            .agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
+    pieces = pack_pieces(docs, length, separator, vocabulary).select("sequence_id", "offset", "ids", "doc_id")
+    kind = dict(docs.dtypes)["doc_id"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_type = None
+        held: list[list] = []
+
+        def batch() -> pa.RecordBatch:
+            columns = [[p[0][0] for p in held], [p[0][1] for p in held], [b"".join(x[2] for x in p) for p in held],
+                       [[x[3] for x in p] for p in held]]
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(doc_type))
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                              names=["sequence_id", "offset", "ids", "doc_ids"])
+
+        for part in batches:
+            doc_type = part.column("doc_id").type
+            for row in zip(*(c.to_pylist() for c in part.columns)):
+                if held and held[-1][0][0] == row[0]:
+                    held[-1].append(row)
+                else:
+                    if len(held) > 2000:
+                        last = held.pop()
+                        yield batch()
+                        held = [last]
+                        if last[0][0] == row[0]:
+                            last.append(row)
+                            continue
+                    held.append([row])
+        if held:
+            yield batch()
+
+    parts = pieces.mapInArrow(gather, f"sequence_id bigint, offset bigint, ids binary, doc_ids array<{kind}>")
+    whole = F.length("ids") == 4 * length
+    ends = (parts.filter(~whole).groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_ids"))).alias("parts"))
             .select("sequence_id", F.expr("aggregate(parts.ids, cast('' as binary), (a, b) -> concat(a, b))").alias("ids"),
-                    F.col("parts.doc_id").alias("doc_ids")))
+                    F.flatten("parts.doc_ids").alias("doc_ids")))
+    return parts.filter(whole).select("sequence_id", "ids", "doc_ids").union(ends)

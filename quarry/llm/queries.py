@@ -48,7 +48,8 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that an earlier one has, as word counts and a digest of what stays."""
-    return repeats.remove_repeats(table(spark, data_dir, "documents")).drop("kept_text")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ that several documents share reveal repeats, and the windows under them are comp
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -18,11 +17,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.words import MIX, WordHashes, gram_hashes, scrambled, slices, words_of
 from quarry.session import ship_package
 
 WINDOW = 13
+ADDED = ("n_words", "n_removed", "kept_text")
 ROUNDS = 8
 SLICE = 4_000_000          # bytes of text that a task works on at a time
 BUCKET_TEXT = 2_000_000    # characters of text for each bucket of names
@@ -186,19 +187,19 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Every document without the words of windows that an earlier document has: ``doc_id``, ``kept_text``, counts, digest.
+    """All columns of ``docs``, then ``n_words``, ``n_removed`` and ``kept_text``: the text without repeated passages.
 
     A window is ``window`` consecutive words of one document; it is a repeat if the same words stand
     in a row in a document with a smaller ``doc_id``. Windows are judged on the input. Kept words are
     joined by single spaces. Null, empty and short texts lose nothing. ``doc_id`` is an integer and unique.
     """
-    spans = (repeated_windows(docs, window).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "count")).alias("spans")))  # at most one for each word of the text
+    spans = (repeated_windows(docs, window).groupBy(F.col("doc_id").alias("_doc"))
+             .agg(F.collect_list(F.struct("start", "count")).alias("_spans")))  # at most one for each word of the text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
             rows = []
-            for text, own in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
+            for text, own in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
                 words = words_of(text)
                 gone = np.zeros(len(words) + 1, np.int64)
                 for span in own or ():
@@ -206,10 +207,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     gone[span["start"] + span["count"] + window - 1] -= 1
                 gone = np.cumsum(gone)[:-1] > 0
                 kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
-                rows.append((len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8")))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(
-                zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string())))],
-                names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+                rows.append((len(words), int(gone.sum()), kept.decode("utf-8")))
+            new = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=[*part.schema.names[:-1], *ADDED])
 
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string")
+    joined = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    added = [T.StructField(name, kind) for name, kind in zip(ADDED, (T.LongType(), T.LongType(), T.StringType()))]
+    return joined.mapInArrow(cut, T.StructType([*docs.schema.fields, *added]))
