@@ -44,14 +44,14 @@ def token_runs(docs: DataFrame, separator: int = 0, vocabulary: str | None = Non
             ends = np.cumsum(sizes)
             offsets = np.concatenate([[0], ends * 4]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.full(len(sizes), task, np.int32)), pa.array(place + ends - sizes),
+                [part.column("doc_id"), pa.array(np.full(len(sizes), task, np.int32)), pa.array(place + ends - sizes), pa.array(sizes),
                  pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
-                names=["doc_id", "task", "place", "ids"])
+                names=["doc_id", "task", "place", "size", "ids"])
             place += int(ends[-1])
 
     kind = dict(docs.dtypes)["doc_id"]
     path = scratch_path(spark, "token-runs")
-    (docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, task int, place bigint, ids binary")
+    (docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, task int, place bigint, size bigint, ids binary")
      .write.option("compression", "zstd").parquet(path))
     return spark.read.parquet(path)
 
@@ -64,7 +64,7 @@ def pack_pieces(docs: DataFrame, length: int = 1024, separator: int = 0, vocabul
     separator alone. An empty table gives no rows. Rows with equal ``doc_id`` are packed each by itself.
     """
     runs = token_runs(docs, separator, vocabulary)
-    totals = runs.groupBy("task").agg(F.max(F.col("place") + F.length("ids") / 4).cast("long").alias("total"))
+    totals = runs.groupBy("task").agg(F.max(F.col("place") + F.col("size")).alias("total"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each task of the first pass, however many documents there are.
     offsets = totals.select("task", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
