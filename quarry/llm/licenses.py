@@ -46,7 +46,7 @@ CUES = r"(?i)licen[cs]|copyright|permission|redistribut|public license"
 
 def grams(text: Column) -> Column:
     """Distinct words and pairs of neighbouring words, in lower case; numbers and signs separate words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}0-9]+"), lambda w: F.length(w) > 0)
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 0)
     pairs = F.transform(F.arrays_zip(words.alias("a"), F.slice(words, 2, 1 << 30).alias("b")),
                         lambda p: F.concat_ws(" ", p["a"], p["b"]))
     return F.array_distinct(F.concat(words, pairs))
@@ -68,8 +68,8 @@ def varied_notices(spark: SparkSession, copies: int = 24) -> DataFrame:
 def fit_classifier(spark: SparkSession, features: int = 1 << 12) -> tuple[PipelineModel, float]:
     """The classifier, and the probability below which a family is not believed.
 
-    The threshold is the lowest probability that gives a family no notice of another one or of none,
-    among the copies kept from training, and 0.5 at least.
+    The threshold is the highest probability that a line of no family got for one, among the copies kept
+    from training, and 0.5 at least.
     """
     data = varied_notices(spark).coalesce(1)  # a few hundred short rows, whatever the corpus
     index = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(data)
@@ -79,7 +79,7 @@ def fit_classifier(spark: SparkSession, features: int = 1 << 12) -> tuple[Pipeli
         IndexToString(inputCol="prediction", outputCol="found", labels=index.labels),
     ]).fit(data.filter("copy % 4 != 3"))
     tried = model.transform(data.filter("copy % 4 = 3")).select("family", "found", top_probability())
-    wrong = tried.filter((F.col("found") != F.col("family")) & (F.col("found") != UNKNOWN)).agg(F.max("probability")).first()[0]
+    wrong = tried.filter((F.col("family") == UNKNOWN) & (F.col("found") != UNKNOWN)).agg(F.max("probability")).first()[0]
     return model, max(0.5, wrong or 0.0)
 
 

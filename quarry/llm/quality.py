@@ -49,15 +49,19 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(F.size(F.array_distinct(inside)), F.lit(0)).cast("long")).drop("_sorted")
 
 
+def distinct_lines(text: Column) -> Column:
+    """A text's lines in lower case, with every digit as 0 and no white space at their ends, each once."""
+    plain = F.translate(F.lower(text), "123456789", "0" * 9)
+    return F.array_distinct(F.transform(F.split(plain, "\n"), lambda x: F.btrim(x, F.lit(SPACES))))
+
+
 def host_lines(docs: DataFrame, host: str) -> DataFrame:
     """One row for each document and distinct normalised line in it: ``host``, ``doc_id``, ``content``, ``line``, ``chars``.
 
-    Lines are compared in lower case, with every digit as 0 and no white space at their ends.
     ``content`` identifies the text, so that copies of one document count once.
     """
-    normal = F.transform(F.split(F.translate(F.lower("text"), "123456789", "0" * 9), "\n"), lambda x: F.btrim(x, F.lit(SPACES)))
     return (docs.select(F.col(host).alias("host"), "doc_id", F.xxhash64("text").alias("content"),
-                        F.explode(F.array_distinct(normal)).alias("line"))
+                        F.explode(distinct_lines(F.col("text"))).alias("line"))
             .filter(F.length("line") > 0)
             .select("host", "doc_id", "content", F.xxhash64("line").alias("line"), F.length("line").alias("chars")))
 
@@ -82,7 +86,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", least_docs: int = 20
                .groupBy("doc_id").agg(F.sum("chars").alias("removed_chars")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     measured = (text_measures(docs.select("doc_id", "text"))
-                .withColumn("line_chars", F.length(F.coalesce("text", F.lit("")))).drop("text"))
+                .withColumn("line_chars", F.length(F.coalesce(F.array_join(distinct_lines(F.col("text")), ""), F.lit("")))).drop("text"))
     remains = F.col("line_chars") - F.col("removed_chars") >= left * F.col("line_chars")
     return (measured.join(removed, "doc_id", "left")
             .withColumns({"removed_chars": F.coalesce("removed_chars", F.lit(0)).cast("long"), "base_failed": failed})
