@@ -26,10 +26,10 @@ def parse_configs(docs: DataFrame, doc_col: str = "doc") -> tuple[DataFrame, Dat
     given as text holding a number is read as that number.
     """
     v = docs.withColumn("_v", F.expr(f"try_parse_json({doc_col})"))
-    text = F.trim(F.col(doc_col))
-    # the variant parser stops after the first value, so text after the object is checked apart
-    is_obj = (F.col("_v").isNotNull() & F.expr("schema_of_variant(_v)").startswith("OBJECT")
-              & text.startswith("{") & text.endswith("}"))
+    # The variant parser stops after the first value. Whatever follows it breaks a list or an object around it.
+    alone = (F.expr(f"try_parse_json(concat('[', {doc_col}, ']')) is not null")
+             & F.expr(f"try_parse_json(concat('{{\"d\":', {doc_col}, '}}')) is not null"))
+    is_obj = F.col("_v").isNotNull() & F.expr("schema_of_variant(_v)").startswith("OBJECT") & alone
     good = v.filter(is_obj)
     bad = v.filter(~is_obj | F.col("_v").isNull()).drop("_v")
     cols = [F.col("config_id")]

@@ -20,3 +20,11 @@ def test_config_documents(spark):
     assert g[2]["evaluators"] == [] and g[2]["threshold"] == 0.65 and g[2]["fit_gird"] is None
     assert g[2]["experiment_id"] is None and g[2]["experiment_name"] is None
     assert sorted(r["config_id"] for r in bad.collect()) == [3, 4, 5]
+
+
+def test_white_space_around_is_fine_and_anything_else_is_not(spark):
+    one = '{"experiment_name": "a"}'
+    docs = [f"\n\t{one}\r\n ", one + "}", f"{one} {one}", f"{one},{one}", one + "]", f"{one}] {one}", f"x{one}", "[1]", "", None]
+    good, bad = parse_configs(spark.createDataFrame(list(enumerate(docs)), "config_id long, doc string"))
+    assert [r.config_id for r in good.collect()] == [0]
+    assert bad.count() == len(docs) - 1
