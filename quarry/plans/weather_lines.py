@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import top_k_per_group
-from quarry.session import scratch_path
-from quarry.sources.lines import (DECIMAL_RE, INTEGER_RE, Field, fields, is_blank, is_header, parse_by_spec,
+from quarry.session import materialize, scratch_path
+from quarry.sources.lines import (Field, fields, is_blank, is_header, parse_by_spec,
                                   parse_wide_series)
 from quarry.sources.tables import table
 
@@ -25,7 +24,7 @@ def convert_lines(lines: DataFrame, out_dir: str, fraction: float = SAMPLE_FRACT
     line); fails if good plus bad lines do not add up to the input. Returns the stored full set.
     """
     good, bad = parse_wide_series(lines, "line", DAYS)
-    good.orderBy("year").write.mode("errorifexists").parquet(f"{out_dir}/full")
+    good.orderBy("year", "station", "measurement").write.mode("errorifexists").parquet(f"{out_dir}/full")
     stored = lines.sparkSession.read.parquet(f"{out_dir}/full")
     stored.sample(fraction=fraction, seed=SAMPLE_SEED).write.mode("errorifexists").parquet(f"{out_dir}/sample")
     bad.select("source_file", "line").write.mode("errorifexists").parquet(f"{out_dir}/bad")
@@ -49,60 +48,52 @@ def weather_field_spec_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_by_spec(body, "line", SPEC, keep=["source_file"])
 
 
-def _kind(x):
-    """'empty', 'int', 'float' or 'str' for one field's text."""
-    return (F.when(x == "", "empty").when(x.rlike(INTEGER_RE), "int").when(x.rlike(DECIMAL_RE), "float")
-            .otherwise("str"))
+WHOLE = r"^-?[0-9]{1,9}$"
+NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
-def checked_csv(lines: DataFrame, sample_lines: int = 10, header_prefix: str = HEADER_PREFIX) -> tuple[DataFrame, DataFrame]:
-    """(good, bad) with column kinds inferred per file from its first ``sample_lines`` data lines.
+def column_types(lines: DataFrame, width: int) -> list[str]:
+    """``int``, ``float`` or ``string`` for each column, by what more than half of its non-empty values are.
 
-    Line order is the read order (``monotonically_increasing_id``). Each field's kind is int,
-    float or str; int and float together give float, a number beside text is a disagreement and
-    sets the whole file aside. Later lines whose width or field kinds do not fit the file's
-    inferred kinds go to ``bad`` with a reason. The first lines per file come from a group limit
-    that Spark applies per partition before shuffling, so a large file stays distributed.
+    Every line of ``width`` fields counts. One row for each column of the format reaches the driver.
     """
-    numbered = lines.withColumn("_ord", F.monotonically_increasing_id())
-    data = numbered.filter(~is_header(F.col("line"), header_prefix) & ~is_blank(F.col("line")))
-    firsts = top_k_per_group(data, ["source_file"], [F.col("_ord").asc()], sample_lines, rank_col="_k")
-    kinds = firsts.select("source_file", F.posexplode(fields(F.col("line"))).alias("pos", "val")).select(
-        "source_file", "pos", _kind(F.col("val")).alias("kind"))
-    per = kinds.groupBy("source_file", "pos").agg(F.collect_set("kind").alias("ks"))
-    ks = F.array_remove(F.col("ks"), "empty")
-    resolved = per.select("source_file", "pos",
-                          F.when(F.array_contains(ks, "str") & (F.size(ks) > 1), "conflict")
-                          .when(F.array_contains(ks, "str"), "str")
-                          .when(F.array_contains(ks, "float"), "float")
-                          .when(F.array_contains(ks, "int"), "int").otherwise("empty").alias("kind"))
-    widths = firsts.groupBy("source_file").agg(F.min(F.size(fields(F.col("line")))).alias("_w0"),
-                                               F.max(F.size(fields(F.col("line")))).alias("_w1"))
-    schema = resolved.groupBy("source_file").agg(
-        F.map_from_entries(F.collect_list(F.struct("pos", "kind"))).alias("_kinds"),
-        F.max(F.when(F.col("kind") == "conflict", 1).otherwise(0)).alias("_conflict")).join(widths, "source_file")
-    j = data.join(schema, "source_file", "left")
-    f = fields(F.col("line"))
-    # one pass over the split fields: each element with its position, checked against the file's kinds
-    fits = F.forall(F.transform(f, lambda x, i: F.struct(i.alias("i"), _kind(x).alias("k"),
-                                                          F.try_element_at(F.col("_kinds"), i).alias("want"))),
-                    lambda s: (s["k"] == "empty") | (s["want"] == "str")
-                    | ((s["want"] == "float") & s["k"].isin("int", "float")) | (s["want"] == s["k"]))
-    reason = (F.when(F.col("_kinds").isNull(), "no sample lines")
-              .when((F.col("_conflict") == 1) | (F.col("_w0") != F.col("_w1")), "types disagree in first lines")
-              .when(F.size(f) != F.col("_w0"), "wrong number of fields")
-              .when(~fits, "value does not fit column type"))
-    checked = j.withColumn("reason", reason)
-    good = parse_by_spec(checked.filter(F.col("reason").isNull()), "line", SPEC, keep=["source_file"])
-    bad = checked.filter(F.col("reason").isNotNull()).select("source_file", "line", "reason")
-    return good, bad
+    cells = (lines.filter(F.size(fields(F.col("line"))) == width)
+             .select(F.posexplode(fields(F.col("line"))).alias("pos", "value")).filter("value != ''"))
+    counts = {r.pos: r for r in cells.groupBy("pos").agg(
+        F.count("*").alias("n"), F.count_if(F.col("value").rlike(WHOLE)).alias("whole"),
+        F.count_if(F.col("value").rlike(NUMBER)).alias("numbers")).collect()}
+    return ["string" if (c := counts.get(i)) is None or 2 * c.numbers <= c.n else "int" if 2 * c.whole > c.n else "float"
+            for i in range(width)]
+
+
+def checked_csv(lines: DataFrame, days: int = DAYS, header_prefix: str = HEADER_PREFIX) -> DataFrame:
+    """Every line but headers and blanks, typed, or with the ``reason`` why it does not fit.
+
+    ``reason`` is ``width`` for a wrong number of fields and ``type`` where a non-empty value is not of its
+    column's inferred type; such lines have no typed values.
+    """
+    body = lines.filter(~is_header(F.col("line"), header_prefix) & ~is_blank(F.col("line")))
+    wanted = F.array(*map(F.lit, column_types(body, days + 3)))
+    cells = body.select("source_file", "line", fields(F.col("line")).alias("_cells"))
+    fits = F.forall(F.arrays_zip(F.col("_cells").alias("value"), wanted.alias("wanted")),
+                    lambda x: (x["value"] == "") | (x["wanted"] == "string") | ((x["wanted"] == "int") & x["value"].rlike(WHOLE))
+                    | ((x["wanted"] == "float") & x["value"].rlike(NUMBER)))
+    reason = F.when(F.size("_cells") != days + 3, "width").when(~fits, "type")
+    good = lambda column: F.when(F.col("reason").isNull(), column)
+    filled = lambda i: F.nullif(F.get("_cells", F.lit(i)), F.lit(""))
+    values = F.transform(F.slice("_cells", 4, days), lambda x: F.nullif(x, F.lit("")).try_cast("double"))
+    return cells.withColumn("reason", reason).select(
+        "source_file", "line", "reason", good(filled(0)).alias("station"), good(filled(1)).alias("measurement"),
+        good(filled(2).try_cast("int")).alias("year"), good(values).alias("day_values"))
 
 
 def weather_lines_checked_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of files whose first lines agree; the quarantined lines are stored aside."""
-    good, bad = checked_csv(table(spark, data_dir, "weather_lines"))
-    bad.write.mode("errorifexists").parquet(scratch_path(spark, "weather_csv_quarantine"))
-    return good
+    """All data lines with inferred types; good lines are stored as a typed table, the rest aside with reasons."""
+    out = scratch_path(spark, "weather_csv")
+    checked = materialize(checked_csv(table(spark, data_dir, "weather_lines")), "checked_csv")
+    checked.filter("reason is null").drop("line", "reason").write.parquet(f"{out}/typed")
+    checked.filter("reason is not null").select("source_file", "line", "reason").write.parquet(f"{out}/quarantine")
+    return checked
 
 
 WEATHER_LINES_TO_PARQUET_SQL = r"""

@@ -31,3 +31,14 @@ def test_csv_round_trip_with_quotes_and_blanks(spark, tmp_path):
     good, bad = read_csv_typed(spark, path, df.schema)
     assert bad.count() == 0
     assert sorted(map(tuple, good.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_csv_types_come_from_all_lines(spark):
+    from quarry.plans.weather_lines import checked_csv
+    lines = ["station,measurement,year,d001,d002", "A,TMAX,x,1,2", "A,TMAX,2001,1,2.5", "A,TMAX,2002,,3", "A,TMAX,2003,7,.5", "A,TMAX,2004,7",
+             "A,TMAX,2005,7,8,", "A,TMAX,2006,7.5,8.5", " ", "B,,2007,-3,"]
+    rows = spark.createDataFrame([("f", x) for x in lines], "source_file string, line string")
+    found = {r.line: r for r in checked_csv(rows, days=2).collect()}
+    assert {k: r.reason for k, r in found.items()} == {
+        lines[1]: "type", lines[2]: None, lines[3]: None, lines[4]: None, lines[5]: "width", lines[6]: "width", lines[7]: "type", lines[9]: None}
+    assert found[lines[9]][3:] == ("B", None, 2007, [-3.0, None]) and found[lines[5]].day_values is None
