@@ -21,18 +21,18 @@ def test_keyed_aggregates(spark):
     kv = spark.createDataFrame([(1, 2, 1), (2, 4, 2), (2, 6, 3)], "k long, v long, t long")
     assert {r["k"]: r["v"] for r in A.as_map(kv, "k", "v", "t").collect()} == {1: 2, 2: 6}
     assert {r["k"]: r["values"] for r in A.group_values(kv, ["k"], "v").collect()} == {1: [2], 2: [4, 6]}
-    act = spark.createDataFrame([("Sleep", 7), ("Sleep", 6), ("Sleep", 8), ("Work", 5), ("Work", 4), ("Work", 5)],
-                                "k string, v long")
-    got = {r["k"]: r["mean"] for r in A.combine_mean(act, ["k"], "v").collect()}
-    assert got["Sleep"] == 7 and abs(got["Work"] - 14 / 3) < 1e-12
+    values = {f"g{k}": [k * i * i - 3 * i for i in range(k + 1)] for k in range(5)}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v long")
+    got = {r["k"]: r["mean"] for r in A.combine_mean(rows, ["k"], "v").collect()}
+    assert got.keys() == values.keys() and all(abs(got[k] - sum(vs) / len(vs)) < 1e-12 for k, vs in values.items())
 
 
 def test_sum_squares_and_extremes(spark):
     assert A.sum_squares(ints(spark, range(4)), "x").collect()[0][0] == 14
     assert A.sum_squares(ints(spark, range(1, 10000)), "x").collect()[0][0] == 333283335000
-    words = spark.createDataFrame([(w,) for w in "this is the best mac ever".split()], "w string")
+    words = spark.createDataFrame([("k" * n,) for n in range(2, 7)] + [("m" * 6,)], "w string")
     r = A.extreme_by_length(words, "w").collect()[0]
-    assert (r["shortest"], r["longest"]) == ("is", "this")
+    assert (r["shortest"], r["longest"]) == ("kk", "mmmmmm")
 
 
 def test_joins_and_not_in(spark):
