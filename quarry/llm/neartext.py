@@ -3,8 +3,9 @@
 Candidates come from tensored banding. Two collections of a few minhash bands each are computed, and every
 pair of one band from either side keys a table: as many tables as the product, for the hashes of the
 sum. Only bands that some other text shares are paired. Texts with equal sets are one text from the
-start. Candidates are put into blocks, and a task compares two blocks on their full shingle sets, so a large
-group of near copies is spread over many tasks and no pair of documents is ever a row.
+start. Every text is first compared with one hub, its smallest partner in any table, on full shingle sets. That
+connects most groups, however large. Only tables that still hold texts of several groups go on: their texts
+are put into blocks, and a task compares two blocks. No pair of documents is ever a row.
 """
 
 from __future__ import annotations
@@ -84,23 +85,45 @@ def candidate_buckets(texts: DataFrame) -> DataFrame:
     return materialize(keyed.join(leads, "bucket"), "buckets")
 
 
-def block_pairs(buckets: DataFrame) -> DataFrame:
-    """``pair``, ``side`` and ``doc_id``: which documents have to meet, as pairs of blocks of about ``BLOCK``.
+def hub_pairs(buckets: DataFrame) -> DataFrame:
+    """``pair``, ``side`` and ``doc_id``: every document against its smallest partner, in parts of ``BLOCK``."""
+    homes = materialize(buckets.groupBy("doc_id").agg(F.min("lead").alias("home")).filter("doc_id != home"), "homes")
+    parts = materialize(homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "home-parts")
+    guests = homes.join(parts, "home").select("home", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(1).alias("side"), "doc_id")
+    hubs = parts.select("home", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(0), "home")
+    return guests.union(hubs).select(F.xxhash64("home", "part").alias("pair"), "side", "doc_id")
 
-    Documents with the same smallest partner in any bucket share blocks, so a group of copies fills a few
-    blocks, and two blocks meet only if some bucket holds members of both.
+
+def block_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pair``, ``side`` and ``doc_id``: which documents still have to meet, as pairs of blocks of about ``BLOCK``.
+
+    ``groups`` (``node``, ``component``) tells what is connected already. A bucket within one component has
+    nothing to add. In the others, a component that fills blocks of its own is not compared with itself.
+    Documents with the same smallest partner share blocks, and two blocks meet only in a common bucket.
     """
-    homes = materialize(buckets.groupBy("doc_id").agg(F.min("lead").alias("home")), "homes")
-    sizes = materialize(homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "home-sizes")
-    blocks = materialize(homes.join(sizes, "home").select(
-        "doc_id", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "blocks")
-    held = materialize(buckets.join(blocks, "doc_id").select("bucket", "block").distinct(), "bucket-blocks")
-    a, b = held.alias("a"), held.alias("b")
-    across = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.block") < F.col("b.block")))
-              .select(F.col("a.block").alias("a"), F.col("b.block").alias("b")).distinct())
-    inside = blocks.select(F.col("block").alias("a"), F.col("block").alias("b")).distinct()
-    sides = F.array_distinct(F.array("a", "b"))
-    return (across.union(inside).select(F.xxhash64("a", "b").alias("pair"), F.posexplode(sides).alias("side", "block"))
+    known = materialize(buckets.join(groups, F.col("doc_id") == F.col("node"), "left")
+                        .select("bucket", "lead", "doc_id", F.coalesce("component", "doc_id").alias("component")), "known-buckets")
+    several = known.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("bucket")
+    left = materialize(known.join(several, "bucket"), "open-buckets")
+    homes = materialize(left.groupBy("doc_id", "component").agg(F.min("lead").alias("home")), "open-homes")
+    large = homes.groupBy("home", "component").count().filter(F.col("count") > BLOCK).withColumn("whole", F.col("component")).drop("count")
+    pools = materialize(homes.join(large, ["home", "component"], "left")
+                        .select("doc_id", "whole", F.xxhash64("home", "whole").alias("pool")), "pools")
+    parts = materialize(pools.groupBy("pool").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "pool-parts")
+    blocks = materialize(pools.join(parts, "pool").select(
+        "doc_id", "whole", F.xxhash64("pool", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block")), "blocks")
+    held = materialize(left.join(blocks, "doc_id").select("bucket", "block", "whole").distinct(), "bucket-blocks")
+    mixed, whole = held.filter("whole is null"), held.filter("whole is not null")
+    rivals = whole.groupBy("bucket").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).filter("a != b").select("bucket")
+
+    def meet(one: DataFrame, other: DataFrame, condition: str) -> DataFrame:
+        a, b = one.alias("a"), other.alias("b")
+        return a.join(b, F.expr(f"a.bucket = b.bucket and {condition}")).select(F.col("a.block").alias("a"), F.col("b.block").alias("b"))
+
+    contested = whole.join(rivals, "bucket")
+    pairs = (meet(mixed, held, "(b.whole is not null or a.block < b.block)").union(meet(contested, contested, "a.whole < b.whole"))
+             .union(blocks.filter("whole is null").select("block", F.col("block").alias("b"))).distinct())
+    return (pairs.select(F.xxhash64("a", "b").alias("pair"), F.posexplode(F.array_distinct(F.array("a", "b"))).alias("side", "block"))
             .join(blocks, "block").select("pair", "side", "doc_id"))
 
 
@@ -171,7 +194,10 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = materialize(signed.filter("n_shingles > 0").groupBy("n_shingles", "sum", "mix")
                        .agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")), "sets")
     buckets = candidate_buckets(sets.select(F.col("first").alias("doc_id"), "bands"))
-    components = connected_components(verified_links(block_pairs(buckets), docs, percent))
+    groups = connected_components(verified_links(hub_pairs(buckets), docs, percent))
+    links = materialize(verified_links(block_pairs(buckets, groups), docs, percent), "links")
+    components = groups if links.isEmpty() else connected_components(
+        links.union(groups.filter("node != component").select("node", "component")))
     first = F.coalesce("component", "first", "doc_id")
     return (signed.drop("bands").join(sets.drop("bands"), ["n_shingles", "sum", "mix"], "left")
             .join(components.withColumnRenamed("node", "first"), "first", "left")

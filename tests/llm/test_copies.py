@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import types as T
 
+from quarry.llm import neartext
 from quarry.llm.components import connected_components
 from quarry.llm.neartext import near_copies
 from quarry.llm.repeats import remove_repeats
@@ -40,8 +42,19 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} if words else set()
 
 
-def test_near_copies_equal_all_pairs(documents):
-    texts = made_up_texts()
+def drifting_texts(copies=40):
+    """Versions of one text, each with a word or two changed: neighbours are near copies, far ones are not."""
+    draw = random.Random(8)
+    words = [str(draw.randrange(10**6)) for _ in range(200)]
+    for _ in range(copies):
+        words[draw.randrange(200)] = str(draw.randrange(10**6))
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("block", [200, 3])
+def test_near_copies_equal_all_pairs(documents, monkeypatch, block):
+    monkeypatch.setattr(neartext, "BLOCK", block)
+    texts = made_up_texts() + list(drifting_texts())
     sets = [shingle_set(t) for t in texts]
     links = [(i, j) for i in range(len(sets)) for j in range(i)
              if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
