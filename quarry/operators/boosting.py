@@ -251,7 +251,7 @@ def fit(data: DataFrame, features: list[str], label: str, n_classes: int, rounds
     df = _binned(base, features, cuts, missing, n_bins, base_margin, keep)
     # one task per ~rows_per_task rows: every level is a pass, so tiny tasks cost more than they give
     n_rows = base.count()
-    n_parts = max(1, min(int(math.ceil(n_rows / rows_per_task)), spark.sparkContext.defaultParallelism * 4))
+    n_parts = max(1, math.ceil(n_rows / rows_per_task))
     df = df.repartition(n_parts).checkpoint(eager=True)
     model = BoostedTrees(cuts=cuts, n_classes=n_classes, n_bins=n_bins, depth=depth, base_margin=base_margin)
     cached = []

@@ -10,7 +10,6 @@ row per partition. Every task holds one range partition, whatever the key distri
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -44,10 +43,13 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
     ship_package(spark)
     n = _partitions(df, partitions)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    sorted_df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Hashed by Spark: in pandas a column's type, and so its hashes, depend on whether a batch has nulls.
+    # Each column's nullness is hashed too, since a null alone leaves the hash as it is.
+    group = F.xxhash64(*(x for g in group_cols for x in (F.col(g), F.col(g).isNull()))) if group_cols else F.lit(0).cast("long")
+    sorted_df = df.withColumn("_ghash", group).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
-    extra = [T.StructField("_pid", T.IntegerType(), False), T.StructField("_seq", T.LongType(), False),
-             T.StructField("_ghash", T.LongType(), False), T.StructField("_row_local", T.LongType(), False)]
+    extra = [T.StructField("_ghash", T.LongType(), False), T.StructField("_pid", T.IntegerType(), False),
+             T.StructField("_seq", T.LongType(), False), T.StructField("_row_local", T.LongType(), False)]
     extra += [T.StructField(f"_cum_{c}", T.DoubleType(), False) for c in sums]
     extra += [T.StructField(f"_prev_{c}", T.DoubleType(), True) for c in lags]
     out_schema = T.StructType(list(df.schema.fields) + extra)
@@ -65,11 +67,7 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
             rows = rb.num_rows
             if rows == 0:
                 continue
-            if group_cols:
-                gdf = pa.Table.from_batches([rb.select(group_cols)]).to_pandas()
-                h = pd.util.hash_pandas_object(gdf, index=False).to_numpy().view(np.int64)
-            else:
-                h = np.zeros(rows, dtype=np.int64)
+            h = rb.column(rb.num_columns - 1).to_numpy()
             prev = np.empty(rows, dtype=np.int64)
             prev[1:] = h[:-1]
             first_new = carry_hash is None or h[0] != carry_hash
@@ -81,7 +79,7 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
             row_local = idx - start + 1 + np.where(continued, carry_row, 0)
             out = [rb.column(i) for i in range(rb.num_columns)]
             out += [pa.array(np.full(rows, pid, np.int32)), pa.array(np.arange(seq0, seq0 + rows, dtype=np.int64)),
-                    pa.array(h), pa.array(row_local.astype(np.int64))]
+                    pa.array(row_local.astype(np.int64))]
             new_sums = []
             for j, c in enumerate(sums):
                 v = np.nan_to_num(rb.column(rb.schema.get_field_index(c)).to_numpy(zero_copy_only=False)
@@ -122,13 +120,17 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
         F.max_by("_ghash", "_seq").alias("last_hash"),
         F.max_by(last, "_seq").alias("last"),
     )
-    a, b = bounds.alias("a"), bounds.alias("b")
-    # Partitions before p whose last group is p's first group; sorted order makes them a contiguous run.
-    carry = (a.join(b, (F.col("b.last_hash") == F.col("a.first_hash")) & (F.col("b._pid") < F.col("a._pid")))
-             .groupBy(F.col("a._pid").alias("_pid"), F.col("a.first_hash").alias("_first_hash"))
-             .agg(*([F.sum("b.last.r").alias("_off_row")]
-                    + [F.sum(f"b.last.s_{c}").alias(f"_off_{c}") for c in sums]
-                    + [F.max_by(f"b.last.l_{c}", "b._pid").alias(f"_lag_{c}") for c in lags])))
+    # Partitions that end with the same group follow each other, and the first partition after them that starts with
+    # it continues them. So what a partition adds to the next ones is a running sum within its last group.
+    ends = bounds.select("_pid", F.col("last_hash").alias("h"), "last", F.lit(False).alias("asks"))
+    starts = bounds.select("_pid", F.col("first_hash").alias("h"), F.lit(None).cast(bounds.schema["last"].dataType), F.lit(True))
+    before = Window.partitionBy("h").orderBy("_pid", F.desc("asks")).rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(F.when(~F.col("asks"), F.col("last")), ignorenulls=True).over(before)
+    carry = (ends.union(starts)
+             .select("_pid", "h", "asks", F.sum("last.r").over(before).alias("_off_row"),
+                     *[F.sum(f"last.s_{c}").over(before).alias(f"_off_{c}") for c in sums],
+                     *[latest[f"l_{c}"].alias(f"_lag_{c}") for c in lags])
+             .filter("asks and _off_row is not null").drop("asks").withColumnRenamed("h", "_first_hash"))
     # The boundary table has at most one row per partition, a bound fixed by the partition count.
     joined = local.join(F.broadcast(carry), "_pid", "left")
     in_first = F.col("_ghash") == F.col("_first_hash")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,15 +43,16 @@ def export_trees(spark: SparkSession, model, path: str | None = None) -> DataFra
         F.when(~is_leaf, n["leftChild"]).cast("int").alias("left"),
         F.when(~is_leaf, n["rightChild"]).cast("int").alias("right"),
         F.when(is_leaf, shares).alias("leaf_values"), n["prediction"].alias("prediction"))
-    import os
-    meta_path = f"{path}/treesMetadata"
-    if os.path.exists(meta_path.removeprefix("file:")) or "://" in meta_path:
-        meta = spark.read.parquet(meta_path)
-        # columns are (tree id, tree metadata, tree weight)
-        weights = meta.select(F.col(meta.columns[0]).cast("int").alias("tree"),
-                              F.col(meta.columns[-1]).cast("double").alias("tree_weight"))
-        return nodes.join(weights, "tree", "left")
-    return nodes.withColumn("tree_weight", F.lit(1.0))
+    try:
+        meta = spark.read.parquet(f"{path}/treesMetadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nodes.withColumn("tree_weight", F.lit(1.0))  # a single tree is saved without weights
+    # columns are (tree id, tree metadata, tree weight)
+    weights = meta.select(F.col(meta.columns[0]).cast("int").alias("tree"),
+                          F.col(meta.columns[-1]).cast("double").alias("tree_weight"))
+    return nodes.join(weights, "tree", "left")
 
 
 def score_trees(df: DataFrame, features: str, trees: DataFrame, out: str = "probability") -> DataFrame:

@@ -19,6 +19,7 @@ from quarry.operators.models import best_index
 from quarry.operators.ordering import dense_index, global_rank, top_k_per_group
 from quarry.operators.recommend import active_ratings, item_neighbors, rating_matrix, title_ratios
 from quarry.operators.series import to_series
+from quarry.session import materialize
 from quarry.sources.tables import table
 
 
@@ -454,7 +455,7 @@ def _neural(spark: SparkSession, data_dir: str, spec: neural.NetSpec) -> DataFra
     train = m.filter(F.col("draw") < 0.72).drop("draw")
     valid = m.filter((F.col("draw") >= 0.72) & (F.col("draw") < 0.8)).drop("draw")
     test = m.filter(F.col("draw") >= 0.8).drop("draw")
-    h = neural.train(spec, train, valid, test, max_epochs=30, patience=10, shards=neural.shard_count(train))
+    h = neural.train(spec, train, valid, test, max_epochs=30, patience=10, shards=neural.SHARDS)
     rows = [(e, float(tr), float(v) if v is not None else None, h.test_rmse) for e, tr, v in h.epochs]
     return spark.createDataFrame(rows, "epoch int, train_rmse double, validation_rmse double, test_rmse double")
 
@@ -536,3 +537,12 @@ g AS (SELECT movie_id, year, map(list(slot ORDER BY slot), list(v ORDER BY slot)
       FROM m GROUP BY movie_id, year)
 SELECT movie_id, year::INTEGER AS year, list_transform(range(0, 365), lambda i: mp[i]) AS day_values,
        n::INTEGER AS n_days FROM g"""
+
+
+def movie_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user the ten films they have not rated that factorisation of all ratings predicts highest."""
+    m = materialize(matrix(spark, data_dir).select("user_id", "movie_id", "rating"), "rating-matrix")
+    maps = als.id_maps(m)
+    best = als.recommend_unrated(als.fit(m, rank=20, reg=0.05, iters=10, maps=maps), m, 10, maps)
+    titles = table(spark, data_dir, "movies").select("movie_id", "title")
+    return best.join(titles, "movie_id", "left").select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "prediction")

@@ -159,6 +159,16 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                          "name", F.col("rank").cast("int").alias("rank"))
 
 
+def weather_stored_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precipitation series, selected by SQL that names the stored files, with no table loaded or registered."""
+    path = scratch_path(spark, "stored_series")
+    table(spark, data_dir, "weather_series").write.parquet(path)
+    return spark.sql(f"SELECT station, measurement, year FROM parquet.`{path}` WHERE measurement = 'PRCP'")
+
+
+WEATHER_STORED_SELECT_SQL = "SELECT station, measurement, year FROM weather_series WHERE measurement = 'PRCP'"
+
+
 def write_by_state(df: DataFrame, path: str) -> None:
     """Write rows as a Parquet dataset partitioned by state."""
     df.write.mode("errorifexists").partitionBy("state").parquet(path)

@@ -115,3 +115,25 @@ SELECT source_file, p[1] AS station, CASE WHEN len(p) >= 2 THEN p[2] END AS meas
             WHEN regexp_matches(x, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(x AS DOUBLE) END)
        END AS day_values
 FROM f"""
+
+
+def weather_station_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed station with its series in the archive and in the raw export, and the latest year of either."""
+    key = ["station", "measurement", "year"]
+    raw, _ = parse_wide_series(table(spark, data_dir, "weather_lines"), "line", DAYS)
+    archived = table(spark, data_dir, "weather_series").select(*key).distinct().withColumn("archived", F.lit(True))
+    series = archived.union(raw.select(*key).distinct().withColumn("archived", F.lit(False)))
+    counts = series.groupBy("station").agg(F.count_if("archived").alias("a"), F.count_if(~F.col("archived")).alias("r"),
+                                           F.max("year").alias("last_year"))
+    zero = F.lit(0).cast("long")
+    return (table(spark, data_dir, "stations").join(counts, "station", "left")
+            .select("station", "name", "state", F.coalesce("a", zero).alias("n_archived"), F.coalesce("r", zero).alias("n_raw"), "last_year"))
+
+
+WEATHER_STATION_INVENTORY_SQL = f"""
+WITH raw AS ({WEATHER_LINES_TO_PARQUET_SQL}),
+s AS (SELECT DISTINCT station, measurement, year, true AS archived FROM weather_series
+      UNION ALL SELECT DISTINCT station, measurement, year, false FROM raw)
+SELECT t.station, any_value(t.name) AS name, any_value(t.state) AS state, count(*) FILTER (archived)::BIGINT AS n_archived,
+       count(*) FILTER (NOT archived)::BIGINT AS n_raw, max(s.year) AS last_year
+FROM stations t LEFT JOIN s ON s.station = t.station GROUP BY t.station"""

@@ -35,3 +35,14 @@ def test_top_k_per_group_with_ties(spark):
     df = spark.createDataFrame([("a", 1, 10), ("a", 2, 10), ("a", 3, 5), ("b", 4, 1)], "g string, id long, n long")
     out = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("id").asc()], 2).select("g", "id", "rank").collect()
     assert sorted(map(tuple, out)) == [("a", 1, 1), ("a", 2, 2), ("b", 4, 1)]
+
+
+def test_groups_with_nulls_span_batches(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        df = spark.range(600).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"))
+        out = ordered_scan(df, [F.col("id").asc()], group_cols=["g"], partitions=5).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {r.id: r._row for r in out} == {i: i // 3 + 1 for i in range(600)}

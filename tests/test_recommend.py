@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from quarry.operators import als
 from quarry.operators.recommend import item_neighbors, rating_matrix, similarity_ratio, title_ratios
 
 
@@ -59,3 +60,22 @@ def test_fuzzy_title_ranking_ties_to_larger_id(spark, tmp_path):
            if r["query"] == "orvelan rises"]
     # 'orvelan rise' scores 96; the two equal titles score 79 and tie to the larger id first
     assert got == [(3, 1), (7, 2), (1, 3)]
+
+
+def test_every_user_gets_the_best_unrated_items(spark):
+    ratings = spark.range(400).selectExpr("pmod(xxhash64(id), 12) as user_id", "pmod(xxhash64(id, 1), 30) as movie_id",
+                                          "double(1 + id % 5) as rating").dropDuplicates(["user_id", "movie_id"])
+    ratings = ratings.union(spark.range(30).selectExpr("99L", "id", "3.0D")).cache()  # one user has rated everything
+    fitted = als.fit(ratings, rank=3, iters=3)
+    seen = {(r.user_id, r.movie_id) for r in ratings.collect()}
+    users, items = {u for u, _ in seen}, {m for _, m in seen}
+    unrated = spark.createDataFrame([(u, m) for u in users for m in items if (u, m) not in seen], "user_id long, movie_id long")
+    expected = {}
+    for r in sorted(als.predict(fitted, unrated).collect(), key=lambda r: (-r.prediction, r.movie_id)):
+        expected.setdefault(r.user_id, []).append(r.prediction)
+    found = {}
+    for r in sorted(als.recommend_unrated(fitted, ratings, 10).collect(), key=lambda r: r["rank"]):
+        assert (r.user_id, r.movie_id) not in seen
+        found.setdefault(r.user_id, []).append(r.prediction)
+    assert found.keys() == expected.keys() and 99 not in found
+    assert all(np.allclose(found[u], expected[u][:10], atol=1e-4) for u in found)
