@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import SEPARATORS
+from quarry.session import materialize
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -75,21 +76,20 @@ def quality_verdicts(docs: DataFrame, host: str = "source", least_docs: int = 20
     documents of its host have it, and more than the ``share`` of them. A document is depleted if less
     than the part ``left`` of its distinct lines' characters remains. A null host is a host of its own.
     """
-    lines = host_lines(docs, host)
+    lines = materialize(host_lines(docs, host), "host-lines")
     hosts = (docs.groupBy(F.col(host).alias("host")).agg(F.count_distinct(F.xxhash64("text")).alias("documents")))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).filter(F.col("n") > least_docs)
     h, c = hosts.alias("h"), counts.alias("c")
     frequent = (c.join(h, F.col("c.host").eqNullSafe(F.col("h.host"))).filter(F.col("n") > share * F.col("documents"))
-                .select("c.host", "line"))
+                .select("c.host", "line", F.lit(True).alias("frequent")))
     f, x = frequent.alias("f"), lines.alias("x")
-    removed = (x.join(f, (F.col("x.line") == F.col("f.line")) & F.col("x.host").eqNullSafe(F.col("f.host")))
-               .groupBy("doc_id").agg(F.sum("chars").alias("removed_chars")))
+    depleted = (x.join(f, (F.col("x.line") == F.col("f.line")) & F.col("x.host").eqNullSafe(F.col("f.host")), "left")
+                .groupBy("doc_id").agg(F.sum("chars").alias("line_chars"), F.sum(F.when(F.col("frequent"), F.col("chars"))).alias("removed_chars")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    measured = (text_measures(docs.select("doc_id", "text"))
-                .withColumn("line_chars", F.length(F.coalesce(F.array_join(distinct_lines(F.col("text")), ""), F.lit("")))).drop("text"))
-    remains = F.col("line_chars") - F.col("removed_chars") >= left * F.col("line_chars")
-    return (measured.join(removed, "doc_id", "left")
-            .withColumns({"removed_chars": F.coalesce("removed_chars", F.lit(0)).cast("long"), "base_failed": failed})
-            .withColumn("kept", ~F.col("base_failed") & remains)
+    measured = text_measures(docs.select("doc_id", "text")).drop("text")
+    removed = F.coalesce("removed_chars", F.lit(0)).cast("long")
+    remains = F.coalesce("line_chars", F.lit(0)) - removed >= left * F.coalesce("line_chars", F.lit(0))
+    return (measured.join(depleted, "doc_id", "left")
+            .withColumns({"kept": ~failed & remains, "removed_chars": removed, "base_failed": failed})
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     "removed_chars"))
