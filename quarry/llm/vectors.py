@@ -4,7 +4,8 @@ Two unit vectors of cosine c are sqrt(2 - 2c) apart. Cut into blocks, they can't
 than that block's share of the squared distance. So each block is joined by itself: vectors are filed in
 cells along its first coordinates, visit the cells within reach, and are compared there, first in the
 block and then in full. Large cells are cut into parts, and each pair of parts is a group of its own. A pair
-of vectors counts in the first block in which it is close enough, so nothing has to be made distinct.
+of vectors counts in the first block in which it is close enough, so nothing has to be made distinct. Equal
+vectors are one vector from the start, which counts for all of them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from quarry.llm.components import Groups, connected_components
 from quarry.session import materialize, ship_package
 
 BLOCKS = 4
-PART = 1500   # vectors; a task compares two parts at a time
+PART = 6000   # vectors; a task compares two parts at a time
 SLACK = 1e-5  # for rounding, where distances only select what is then checked exactly
 
 
@@ -64,11 +65,12 @@ def filed_vectors(usable: DataFrame, cosine: float, blocks: int) -> DataFrame:
                 at, block, cell, home = (np.concatenate(c) for c in zip(*rows))
                 at = pa.array(at)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), batch.column(2).take(at), pa.array(block),
-                                                  pa.array(cell), pa.array(home)], names=["vec_id", "label", "vector", "block", "cell", "home"])
+                                                  pa.array(cell), pa.array(home), batch.column(3).take(at)],
+                                                 names=["vec_id", "label", "vector", "block", "cell", "home", "copies"])
 
     kinds = dict(usable.dtypes)
     return usable.mapInArrow(work, f"vec_id {kinds['vec_id']}, label {kinds['label']}, vector array<double>, "
-                                   "block bigint, cell bigint, home boolean")
+                                   "block bigint, cell bigint, home boolean, copies bigint")
 
 
 def linked_vectors(filed: DataFrame, cosine: float, blocks: int) -> DataFrame:
@@ -78,13 +80,13 @@ def linked_vectors(filed: DataFrame, cosine: float, blocks: int) -> DataFrame:
     salted = filed.join(parts, cells).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
     # A row at home meets the visitors of every part, and a visitor the rows at home of every part.
     every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    homes = salted.filter("home").select(*cells, "vec_id", "vector", F.lit(True).alias("home"), F.col("part").alias("p"), F.explode(every).alias("q"))
-    guests = salted.select(*cells, "vec_id", "vector", F.lit(False).alias("home"), F.explode(every).alias("p"), F.col("part").alias("q"))
+    homes = salted.filter("home").select(*cells, "vec_id", "vector", "copies", F.lit(True).alias("home"), F.col("part").alias("p"), F.explode(every).alias("q"))
+    guests = salted.select(*cells, "vec_id", "vector", "copies", F.lit(False).alias("home"), F.explode(every).alias("p"), F.col("part").alias("q"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         home = table.column("home").to_numpy()
-        ids = np.array(table.column("vec_id").to_pylist())
+        ids, copies = (np.array(table.column(c).to_pylist()) for c in ("vec_id", "copies"))
         x = unit_rows(table.column("vector").combine_chunks())
         top = np.abs(x).max(axis=1, keepdims=True)
         x = x / top
@@ -111,7 +113,7 @@ def linked_vectors(filed: DataFrame, cosine: float, blocks: int) -> DataFrame:
             i, j = np.nonzero(close & (ids[mine][:, None] != ids[g][None, :]))
             i, j = mine[i], g[j]
             near = (x[i] * x[j]).sum(axis=1) / (norm[i] * norm[j]) >= cosine
-            links += np.bincount(i[near], minlength=len(ids))
+            links += np.bincount(i[near], copies[j[near]], len(ids)).astype(np.int64)
             for p, q in zip(i[near].tolist(), j[near].tolist()):
                 groups.join(one[node[p]], one[node[q]])
         roots = np.array([groups.find(one[k]) for k in node.tolist()], np.int64)
@@ -131,11 +133,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, vector: str = "embedd
     of different sizes. ``vec_id`` must be unique.
     """
     ship_package(vectors.sparkSession)
-    filed = filed_vectors(usable_vectors(vectors, vector, group), cosine, blocks)
+    usable = usable_vectors(vectors, vector, group)
+    same = ["label", "print", "mix"]
+    prints = materialize(usable.select("vec_id", "label", F.xxhash64("vector").alias("print"), F.xxhash64(F.lit(1), "vector").alias("mix")), "vector-prints")
+    firsts = materialize(prints.groupBy(*same).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
+    filed = filed_vectors(usable.join(firsts.select(F.col("first").alias("vec_id"), "copies"), "vec_id"), cosine, blocks)
     found = materialize(linked_vectors(filed, cosine, blocks), "vector-links")
-    components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "first")
+    counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links"))
+    classes = firsts.join(counts, "first", "left").join(components, "first", "left").select(
+        *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"))
     component = F.coalesce("component", "vec_id")
-    return (vectors.select("vec_id").join(counts, "vec_id", "left").join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    return (vectors.select("vec_id").join(prints.join(classes, same).drop(*same), "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.cast("long").alias("component_id"),
                     (component == F.col("vec_id")).alias("kept")))

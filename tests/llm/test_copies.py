@@ -85,7 +85,7 @@ def test_repeats_equal_plain_search(documents):
 def test_near_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     base = draw.standard_normal((40, 24))
-    vectors = [*base, *(base[:20] + 0.05 * draw.standard_normal((20, 24))), *(base[:10] * 3), *(base[:9] + 0.28 * draw.standard_normal((9, 24)))]
+    vectors = [*base, *(base[:20] + 0.05 * draw.standard_normal((20, 24))), *(base[:10] * 3), *(base[:9] + 0.28 * draw.standard_normal((9, 24))), base[0]]
     labels = [int(i % 3 == 0) for i in range(40)] * 2
     rows = [(i, [float(c) for c in v], labels[i % 40]) for i, v in enumerate(vectors)]
     n = len(rows)
