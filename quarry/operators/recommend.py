@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ordering import top_k_per_group
-from quarry.session import ship_package
+from quarry.session import materialize, ship_package
 
 
 def rating_matrix(ratings: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
@@ -92,6 +92,37 @@ def title_ratios(titles: DataFrame, queries: list[str], title_col: str = "title"
             .filter(F.col("ratio") >= min_ratio))
 
 
+def pair_sums(active: DataFrame, user: str, item: str, rating: str) -> DataFrame:
+    """Both orders of every two items with a common user: ``_a``, ``_b``, ``_dot`` (sum of products) and ``_common`` (sum of the smaller rating).
+
+    Each unordered pair is summed once and stored.
+    """
+    a, b = (active.select(F.col(user), F.col(item).alias(f"_{x}"), F.col(rating).alias(f"_r{x}")) for x in "ab")
+    half = materialize(a.join(b, user).filter(F.col("_a") < F.col("_b")).groupBy("_a", "_b").agg(
+        F.sum(F.col("_ra") * F.col("_rb")).alias("_dot"), F.sum(F.least("_ra", "_rb")).alias("_common")), "pair-sums")
+    return half.union(half.select("_b", "_a", "_dot", "_common"))
+
+
+def neighbors_by_metric(active: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> DataFrame:
+    """The k nearest other items by Euclidean and by Manhattan distance of rating vectors (unrated as 0, ratings not negative).
+
+    Rows (metric, item, rank, neighbor_id, distance), ties by neighbour id. Distances follow from sums for each item and
+    for each pair with a common user. Without a common user, the smaller an item's own sum, the nearer it is to
+    everything, so only the k + 1 items of smallest sum can be among the nearest that way.
+    """
+    active = materialize(active.select(user, item, rating), "active-ratings")
+    sums = materialize(active.groupBy(item).agg(F.sum(rating).alias("total"), F.sum(F.col(rating) * F.col(rating)).alias("square")), "item-sums")
+    small = {row[0] for by in ("total", "square") for row in sums.orderBy(by, item).select(item).limit(k + 1).collect()}
+    pairs = pair_sums(active, user, item, rating)
+    fill = (sums.select(F.col(item).alias("_a"), F.explode(F.array(*map(F.lit, sorted(small))).cast(f"array<{dict(sums.dtypes)[item]}>")).alias("_b"))
+            .filter("_a != _b").join(pairs, ["_a", "_b"], "left_anti").select("_a", "_b", F.lit(0.0), F.lit(0.0)))
+    a, b = (sums.select(F.col(item).alias(f"_{x}"), F.col("total").alias(f"_t{x}"), F.col("square").alias(f"_s{x}")) for x in "ab")
+    distances = F.create_map(F.lit("euclidean"), F.sqrt(F.expr("_sa + _sb - 2 * _dot")), F.lit("manhattan"), F.expr("_ta + _tb - 2 * _common"))
+    found = pairs.union(fill).join(a, "_a").join(b, "_b").select("_a", "_b", F.explode(distances).alias("metric", "distance"))
+    top = top_k_per_group(found, ["metric", "_a"], [F.col("distance").asc(), F.col("_b").asc()], k)
+    return top.select("metric", F.col("_a").alias(item), F.col("rank").cast("int").alias("rank"), F.col("_b").alias("neighbor_id"), "distance")
+
+
 def item_neighbors(active: DataFrame, k: int = 10, items: DataFrame | None = None, user: str = "user_id",
                    item: str = "movie_id", rating: str = "rating") -> DataFrame:
     """The k nearest other items of each item by cosine distance of rating vectors (unrated as 0).
@@ -102,21 +133,15 @@ def item_neighbors(active: DataFrame, k: int = 10, items: DataFrame | None = Non
     sharing no user have distance 1 and fill the list from the smallest ids when fewer than k
     items share a user. ``items`` restricts the query side to those ids.
     """
+    active = materialize(active.select(user, item, rating), "active-ratings")
     norms = active.groupBy(item).agg(F.sqrt(F.sum(F.col(rating) * F.col(rating))).alias("_norm"))
-    left = active if items is None else active.join(items.select(item), item, "left_semi")
-    a = left.select(F.col(user), F.col(item).alias("_a"), F.col(rating).alias("_ra"))
-    b = active.select(F.col(user), F.col(item).alias("_b"), F.col(rating).alias("_rb"))
     if items is None:
-        # every unordered pair once (a < b), summed, then mirrored: half the pairs of a full self-join
-        half = (a.join(b, user).filter(F.col("_a") < F.col("_b"))
-                .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
-        both = F.array(F.struct(F.col("_a").alias("x"), F.col("_b").alias("y")),
-                       F.struct(F.col("_b").alias("x"), F.col("_a").alias("y")))
-        dots = half.select(F.explode(both).alias("_p"), "_dot").select(
-            F.col("_p.x").alias("_a"), F.col("_p.y").alias("_b"), "_dot")
+        dots = pair_sums(active, user, item, rating).drop("_common")
     else:
-        dots = (a.join(b, user).filter(F.col("_a") != F.col("_b"))
-                .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")))
+        a = active.join(items.select(item), item, "left_semi").select(F.col(user), F.col(item).alias("_a"), F.col(rating).alias("_ra"))
+        b = active.select(F.col(user), F.col(item).alias("_b"), F.col(rating).alias("_rb"))
+        dots = materialize(a.join(b, user).filter(F.col("_a") != F.col("_b"))
+                           .groupBy("_a", "_b").agg(F.sum(F.col("_ra") * F.col("_rb")).alias("_dot")), "pair-sums")
     na = norms.select(F.col(item).alias("_a"), F.col("_norm").alias("_na"))
     nb = norms.select(F.col(item).alias("_b"), F.col("_norm").alias("_nb"))
     shared = (dots.join(na, "_a").join(nb, "_b")

@@ -17,7 +17,7 @@ from quarry.operators.aggregates import extreme_by_length, spread
 from quarry.operators.metrics import rmse as rmse_of
 from quarry.operators.models import best_index
 from quarry.operators.ordering import dense_index, global_rank, top_k_per_group
-from quarry.operators.recommend import active_ratings, item_neighbors, rating_matrix, title_ratios
+from quarry.operators.recommend import active_ratings, item_neighbors, neighbors_by_metric, rating_matrix, title_ratios
 from quarry.operators.series import to_series
 from quarry.session import materialize
 from quarry.sources.tables import table
@@ -172,6 +172,25 @@ def movie_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_neighbors(active(spark, data_dir), k=10)
 
 
+def movie_neighbors_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest active films to each active film by Euclidean and by Manhattan distance."""
+    return neighbors_by_metric(active(spark, data_dir), k=10)
+
+
+MOVIE_NEIGHBORS_BY_METRIC_SQL = f"""WITH {MATRIX_CTE},
+act AS ({MOVIE_ACTIVITY_FILTER_SQL.split(MATRIX_CTE)[1]}),
+films AS (SELECT DISTINCT movie_id FROM act),
+grid AS (SELECT movie_id, user_id, coalesce(rating, 0) AS rating
+         FROM films CROSS JOIN (SELECT DISTINCT user_id FROM act) LEFT JOIN act USING (movie_id, user_id)),
+apart AS (SELECT a.movie_id, b.movie_id AS neighbor_id, sqrt(sum((a.rating - b.rating) ** 2)) AS euclidean,
+                 sum(abs(a.rating - b.rating)) AS manhattan
+          FROM grid a JOIN grid b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+found AS (SELECT 'euclidean' AS metric, movie_id, neighbor_id, euclidean AS distance FROM apart
+          UNION ALL SELECT 'manhattan', movie_id, neighbor_id, manhattan FROM apart)
+SELECT metric, movie_id, (row_number() OVER (PARTITION BY metric, movie_id ORDER BY distance, neighbor_id))::INT AS rank, neighbor_id, distance
+FROM found QUALIFY rank <= 10"""
+
+
 def movie_knn_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten nearest active films to the active film best matching the favourite title."""
     act = active(spark, data_dir)
