@@ -34,23 +34,22 @@ def letters_of(text: str) -> bytes:
 
 
 def sample_texts(labelled: DataFrame, texts: int = 60, longest: int = 8000) -> dict[str, bytes]:
-    """A dictionary for each value of ``lang``, from ``texts`` whole texts of at most ``longest`` characters.
+    """A dictionary for each value of ``lang``, from ``texts`` different texts, of long ones the first ``longest`` characters.
 
-    The texts are the first by a hash of their content, each once, whichever rows carry them. So at most
+    The texts are the first by a hash of their content, each once, however many rows carry them. So at most
     ``texts * longest`` characters for each language reach the driver, however many rows are labelled.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & F.length("text").between(1, longest)
-                             & F.col("text").rlike(r"\p{L}")).select("lang", "doc_id", F.xxhash64("text").alias("h"))
-    first = Window.partitionBy("lang").orderBy("h", "doc_id")
-    # Twice as many rows as texts, since the first rows may hold copies of one text.
-    chosen = usable.withColumn("r", F.row_number().over(first)).filter(F.col("r") <= 2 * texts).select("doc_id", "r")
-    rows = (labelled.join(F.broadcast(chosen), "doc_id").select("lang", "r", "text").collect())
-    out: dict[str, dict[str, None]] = {}
+    # From the first letter on, so that what is cut off a long text leaves some.
+    excerpt = F.substring(F.regexp_replace("text", r"^[^\p{L}]++", ""), 1, longest)
+    different = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                 .groupBy("lang", F.xxhash64(excerpt).alias("h")).agg(F.min("doc_id").alias("doc_id")))
+    first = Window.partitionBy("lang").orderBy("h")
+    chosen = different.withColumn("r", F.row_number().over(first)).filter(F.col("r") <= texts).select("doc_id", "r")
+    rows = labelled.join(F.broadcast(chosen), "doc_id").select("lang", "r", excerpt.alias("text")).collect()
+    out: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda row: (row.lang, row.r)):
-        own = out.setdefault(row.lang, {})
-        if len(own) < texts:
-            own[row.text] = None
-    return {lang: b"\n".join(map(letters_of, own)) for lang, own in out.items()}
+        out.setdefault(row.lang, []).append(letters_of(row.text))
+    return {lang: b"\n".join(own) for lang, own in out.items()}
 
 
 def judge_texts(docs: DataFrame, samples: dict[str, bytes], margin: float) -> DataFrame:
