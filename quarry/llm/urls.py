@@ -32,6 +32,11 @@ def patterns_of(url: Column) -> Column:
     return F.array_distinct(F.array_append(domains, address_of(url)))
 
 
+def entry_pattern(pattern: Column) -> Column:
+    """A list entry as :func:`patterns_of` writes it: the host in lower case, the path as it is."""
+    return F.concat(F.lower(F.regexp_extract(pattern, "^[^/]*", 0)), F.regexp_extract(pattern, "(?s)/.*", 0))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``pattern``, ``category``, ``valid_from`` and ``valid_to`` (exclusive, null if still open) of the listed spans.
 
@@ -40,7 +45,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     category by name. Entries with a null pattern, time or flag are left out.
     """
     dated = (entries.filter("pattern is not null and listed_at is not null and listed is not null")
-             .groupBy(F.lower("pattern").alias("pattern"), "listed_at")
+             .groupBy(entry_pattern(F.col("pattern")).alias("pattern"), "listed_at")
              .agg(F.min("listed").alias("listed"), F.min("category").alias("category")))
     own = Window.partitionBy("pattern").orderBy("listed_at")  # one pattern's own history of changes
     return (dated.withColumn("valid_to", F.lead("listed_at").over(own)).filter("listed")
