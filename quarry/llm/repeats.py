@@ -27,7 +27,6 @@ ADDED = ("n_words", "n_removed", "kept_text")
 ROUNDS = 8
 SLICE = 4_000_000          # bytes of text that a task works on at a time
 BUCKET_TEXT = 2_000_000    # characters of text for each bucket of names
-GRAM_BYTES = 5             # of a window's fingerprint that travel, on top of the name it stands under
 
 
 def new_names(words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -58,26 +57,38 @@ def new_names(words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def window_names(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """For each window of words the longest name that it decides, of equally long ones the largest value."""
-    best = np.zeros(max(0, len(words) - window + 1), np.uint64)
-    if not len(best):
-        return best
+    """For each window of words the longest name that it decides, of equally long ones the largest value.
+
+    Runs and single words name only windows that decide no pair. A window's name follows from its own words.
+    """
+    pairs = np.zeros(max(0, len(words) - window + 1), np.uint64)
+    if not len(pairs):
+        return pairs
     single, *longer = new_names(words)
-    for name, size, low, high in [*longer, single]:
+    for name, size, low, high in longer:
         fits = (low >= 0) & (high <= len(words)) & (high - low <= window)
-        if name is single[0]:  # hardly ever needed: only windows without any pair fall back on single words
-            open_ = np.concatenate([[0], np.cumsum(best == 0)])
-            fits &= open_[np.clip(low + 1, 0, len(best))] > open_[np.clip(low + 1 - window, 0, len(best))]
-        value = (size[fits].astype(np.uint64) << np.uint64(56)) | (name[fits] >> np.uint64(8))
-        low, spare = low[fits], window - (high - low)[fits]
-        for back in range(window):
-            more = (spare >= back) & (low >= back)
-            value, low, spare = value[more], low[more], spare[more]
-            if not len(value):
-                break
-            inside = low - back < len(best)
-            np.maximum.at(best, low[inside] - back, value[inside])
-    return best
+        raise_names(pairs, name[fits], size[fits], low[fits], high[fits], window)
+    name, size, low, high = single
+    # Hardly ever needed, so only what stands in a window without any pair is tried.
+    open_ = np.concatenate([[0], np.cumsum(pairs == 0)])
+    fits = ((low >= 0) & (high <= len(words)) & (high - low <= window)
+            & (open_[np.clip(low + 1, 0, len(pairs))] > open_[np.clip(low + 1 - window, 0, len(pairs))]))
+    others = np.zeros_like(pairs)
+    raise_names(others, name[fits], size[fits], low[fits], high[fits], window)
+    return np.where(pairs == 0, others, pairs)
+
+
+def raise_names(best: np.ndarray, name: np.ndarray, size: np.ndarray, low: np.ndarray, high: np.ndarray, window: int) -> None:
+    """Put each name into ``best`` for all windows that hold its range, unless they have a greater one."""
+    value = (size.astype(np.uint64) << np.uint64(56)) | (name >> np.uint64(8))
+    spare = window - (high - low)
+    for back in range(window):
+        more = (spare >= back) & (low >= back)
+        value, low, spare = value[more], low[more], spare[more]
+        if not len(value):
+            break
+        inside = low - back < len(best)
+        np.maximum.at(best, low[inside] - back, value[inside])
 
 
 def packed(*columns: np.ndarray) -> bytes:
@@ -113,7 +124,7 @@ def sent_windows(ids: np.ndarray, texts: list, hashes: WordHashes, buckets: int,
         chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
         edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1))
         for part in np.split(chosen, edges[1:]) if len(chosen) else []:
-            own = (names[part], grams[part].view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES]) if kind == 1 else ()
+            own = (names[part], grams[part]) if kind == 1 else ()
             # Neighbouring windows mostly share a name; differences and repeated names pack well.
             yield int(bucket[part[0]]), kind * len(part), packed(*own, np.diff(ids[owner[part]], prepend=0), np.diff(place[part], prepend=0))
 
@@ -133,9 +144,7 @@ def repeats_in(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, ...]:
         data, n = zstandard.ZstdDecompressor().decompress(data), abs(count)
         if count > 0:
             names.append(np.frombuffer(data, np.uint64, n))
-            wide = np.zeros((n, 8), np.uint8)
-            wide[:, :GRAM_BYTES] = np.frombuffer(data, np.uint8, n * GRAM_BYTES, 8 * n).reshape(n, -1)
-            grams.append(wide.view(np.uint64).ravel())
+            grams.append(np.frombuffer(data, np.uint64, n, 8 * n))
         where = np.cumsum(np.frombuffer(data[-16 * n:], np.int64).reshape(2, n), axis=1)
         if count > 0:
             ids.append(where[0])
