@@ -1,9 +1,11 @@
 """Finding licence notices: a sparse n-gram classifier names the family, and a template must agree.
 
-Lines that speak of rights are classified by logistic regression on hashed words and word pairs, with
-one class for "none of these". A family counts if its probability passes a threshold calibrated on
-notices kept from training, and if the line holds enough of one of the family's own notices. All of it
-runs in the JVM through DataFrame functions and Spark's machine learning.
+Paragraphs that speak of rights are classified by logistic regression on hashed words and word pairs, with
+one class for "none of these". A line that holds a notice by itself is judged by itself, so that a list of
+notices keeps them apart; the lines between are judged together, since notices are often wrapped. A family
+counts if its probability passes a threshold calibrated on notices kept from training, and if the passage
+holds enough of one of the family's own notices. All of it runs in the JVM through DataFrame functions and
+Spark's machine learning.
 """
 
 from __future__ import annotations
@@ -16,16 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+#: Notices that the GNU licences share but for one word, which alone must tell them apart.
+GNU = [*(f"This {thing} is licensed under the GNU {{}}General Public License, version 3" for thing in ("work", "library", "program")),
+       "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"]
 #: Usual wording of licence notices, by SPDX family.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1"],
-    "AGPL": ["This program is licensed under the GNU Affero General Public License, version 3"],
+    **{family: [notice.format(kind) for notice in GNU] for family, kind in (("GPL", ""), ("LGPL", "Lesser "), ("AGPL", "Affero "))},
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Use of this source code is governed by a BSD-style license"],
@@ -87,23 +89,51 @@ def top_probability() -> Column:
     return F.array_max(vector_to_array("probability")).alias("probability")
 
 
+def shared_part(notice: Column, found: Column) -> Column:
+    """The part of a notice's words and word pairs that is among those found."""
+    return F.size(F.array_intersect(notice, found)) / F.size(notice)
+
+
+def passages(docs: DataFrame, agreement: float) -> DataFrame:
+    """What is judged together: ``doc_id``, ``numbers`` of the lines that speak of rights, ``wrapped`` and ``grams``.
+
+    Lines without letters and digits, such as empty ones in a comment, separate paragraphs. A line that agrees
+    with any notice is a passage of its own, and so is each run of other lines (``wrapped`` if several).
+    """
+    every = notice_table(docs.sparkSession).agg(F.collect_list(grams(F.col("notice"))).alias("_notices"))  # a fixed, short list
+
+    def whole(line: Column) -> Column:
+        return F.exists(F.array(grams(line)), lambda g: F.exists("_notices", lambda n: shared_part(n, g) >= agreement))
+
+    lines = (docs.filter(F.col("text").rlike(CUES)).select("doc_id", F.split("text", r"\n").alias("_lines")).crossJoin(F.broadcast(every))
+             .withColumn("_alone", F.transform("_lines", lambda x: F.when(x.rlike(CUES), whole(x)).otherwise(~x.rlike(r"[\p{L}\p{N}]")))))
+    starts = lines.withColumn("_starts", F.filter(
+        F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: (i == 0) | F.get("_alone", i) | F.get("_alone", i - 1)))
+    parts = F.transform("_starts", lambda at, k: F.struct(at.alias("at"), F.slice(
+        "_lines", at + 1, F.coalesce(F.get("_starts", k + 1), F.size("_lines")) - at).alias("lines")))
+    numbers = F.filter(F.transform("part.lines", lambda x, i: F.when(x.rlike(CUES), F.col("part.at") + i + 1)), lambda n: n.isNotNull())
+    return (starts.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part", numbers.alias("numbers")).filter(F.size("numbers") > 0)
+            .select("doc_id", "numbers", (F.size("part.lines") > 1).alias("wrapped"), grams(F.array_join("part.lines", "\n")).alias("grams")))
+
+
 def find_licenses(docs: DataFrame, agreement: float = 0.6) -> DataFrame:
     """Licence notices in all documents: ``doc_id``, ``line`` (from 1), ``family``, ``probability``, ``agreement``.
 
-    ``agreement`` is the largest part of a notice's words and word pairs that the line has. Lines that
-    speak of rights but match no family come out as ``unknown``. Null and empty texts have no lines.
+    There is a row for each line that speaks of rights, with the family of the notice it is part of, or
+    ``unknown``. ``agreement`` is the largest part of a notice's words and word pairs that the passage has; in
+    one of several lines only pairs count, since single words can come from anywhere in it. Null and empty
+    texts have no lines.
     """
     model, threshold = fit_classifier(docs.sparkSession)
-    lines = (docs.filter(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", r"\n")).alias("at", "words"))
-             .filter(F.col("words").rlike(CUES)).select("doc_id", (F.col("at") + 1).alias("line"), grams(F.col("words")).alias("grams")))
     # A fixed table of a few notices for each family.
     own = (notice_table(docs.sparkSession).groupBy(F.col("family").alias("found"))
            .agg(F.collect_list(grams(F.col("notice"))).alias("notices")))
     # The model reads the label's column only in training.
-    judged = (model.transform(lines.withColumn("family", F.lit(UNKNOWN)))
-              .select("doc_id", "line", "grams", "found", top_probability())
+    judged = (model.transform(passages(docs, agreement).withColumn("family", F.lit(UNKNOWN)))
+              .select("doc_id", "numbers", "wrapped", "grams", "found", top_probability())
               .join(F.broadcast(own), "found"))
-    parts = F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("grams"))) / F.size(n))
+    parts = F.transform("notices", lambda n: shared_part(F.filter(n, lambda g: ~F.col("wrapped") | g.contains(" ")), F.col("grams")))
     agrees = judged.withColumn("agreement", F.array_max(parts))
     known = (F.col("found") != UNKNOWN) & (F.col("probability") >= threshold) & (F.col("agreement") >= agreement)
-    return agrees.select("doc_id", "line", F.when(known, F.col("found")).otherwise(UNKNOWN).alias("family"), "probability", "agreement")
+    return agrees.select("doc_id", F.explode("numbers").alias("line"), F.when(known, F.col("found")).otherwise(UNKNOWN).alias("family"),
+                         "probability", "agreement")
