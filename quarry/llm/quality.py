@@ -50,46 +50,64 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.coalesce(F.size(F.array_distinct(inside)), F.lit(0)).cast("long")).drop("_sorted")
 
 
+def plain_line(text: Column) -> Column:
+    """Lower case, with every digit as 0 and no white space at the ends: what lines are told apart by."""
+    return F.btrim(F.translate(F.lower(text), "123456789", "0" * 9), F.lit(SPACES))
+
+
 def distinct_lines(text: Column) -> Column:
-    """A text's lines in lower case, with every digit as 0 and no white space at their ends, each once."""
-    plain = F.translate(F.lower(text), "123456789", "0" * 9)
-    return F.array_distinct(F.transform(F.split(plain, "\n"), lambda x: F.btrim(x, F.lit(SPACES))))
+    """A text's lines as :func:`plain_line` writes them, each once."""
+    return F.array_distinct(F.transform(F.split(text, "\n"), plain_line))
+
+
+def line_chars(text: Column) -> Column:
+    """Characters of a text's distinct lines; 0 for null."""
+    return F.coalesce(F.aggregate(distinct_lines(text), F.lit(0).cast("long"), lambda n, line: n + F.length(line)), F.lit(0).cast("long"))
 
 
 def host_lines(docs: DataFrame, host: str) -> DataFrame:
-    """One row for each document and distinct normalised line in it: ``host``, ``doc_id``, ``content``, ``line``, ``chars``.
+    """One row for each document and distinct normalised line in it: ``host``, ``doc_id``, ``content``, ``line``.
 
     ``content`` identifies the text, so that copies of one document count once.
     """
     return (docs.select(F.col(host).alias("host"), "doc_id", F.xxhash64("text").alias("content"),
                         F.explode(distinct_lines(F.col("text"))).alias("line"))
             .filter(F.length("line") > 0)
-            .select("host", "doc_id", "content", F.xxhash64("line").alias("line"), F.length("line").alias("chars")))
+            .select("host", "doc_id", "content", F.xxhash64("line").alias("line")))
 
 
-def quality_verdicts(docs: DataFrame, host: str = "source", least_docs: int = 20, share: float = 0.05,
-                     left: float = 0.2, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
-    """Measures of each document, ``base_failed``, ``removed_chars`` and ``kept``.
+def with_clear_text(docs: DataFrame, host: str = "source", least_docs: int = 20) -> DataFrame:
+    """Add ``clear_text``: the text without lines that more than ``least_docs`` distinct documents of its host have.
 
-    The base rules fail a text of fewer than ``min_words`` words, or with more than ``max_repeated``
-    per cent of its words in repeated windows. A line is furniture if more than ``least_docs`` distinct
-    documents of its host have it, and more than the ``share`` of them. A document is depleted if less
-    than the part ``left`` of its distinct lines' characters remains. A null host is a host of its own.
+    The limit is the same for hosts of any size. A null host is a host of its own.
     """
     lines = materialize(host_lines(docs, host), "host-lines")
-    hosts = (docs.groupBy(F.col(host).alias("host")).agg(F.count_distinct(F.xxhash64("text")).alias("documents")))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).filter(F.col("n") > least_docs)
-    h, c = hosts.alias("h"), counts.alias("c")
-    frequent = (c.join(h, F.col("c.host").eqNullSafe(F.col("h.host"))).filter(F.col("n") > share * F.col("documents"))
-                .select("c.host", "line", F.lit(True).alias("frequent")))
+    frequent = lines.groupBy("host", "line").agg(F.count_distinct("content").alias("n")).filter(F.col("n") > least_docs)
     f, x = frequent.alias("f"), lines.alias("x")
-    depleted = (x.join(f, (F.col("x.line") == F.col("f.line")) & F.col("x.host").eqNullSafe(F.col("f.host")), "left")
-                .groupBy("doc_id").agg(F.sum("chars").alias("line_chars"), F.sum(F.when(F.col("frequent"), F.col("chars"))).alias("removed_chars")))
+    gone = (x.join(f, (F.col("x.line") == F.col("f.line")) & F.col("x.host").eqNullSafe(F.col("f.host")))
+            .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("x.line").alias("_gone")))  # at most the document's own lines
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_gone", F.xxhash64(plain_line(line))))
+    return (docs.join(gone, F.col("doc_id") == F.col("_doc"), "left")
+            .withColumn("clear_text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+            .drop("_doc", "_gone"))
+
+
+def quality_verdicts(docs: DataFrame, host: str = "source", least_docs: int = 20,
+                     left: float = 0.2, min_words: int = 50, max_repeated: int = 50) -> DataFrame:
+    """Measures of each document, ``base_failed``, ``kept``, ``removed_chars`` and ``clear_text``.
+
+    The base rules fail a text of fewer than ``min_words`` words, or with more than ``max_repeated``
+    per cent of its words in repeated windows. ``clear_text`` is the text without lines that more than
+    ``least_docs`` distinct documents of its host have. A document is depleted if less than the part
+    ``left`` of its distinct lines' characters remains there. A null host is a host of its own.
+    """
+    clear = with_clear_text(docs, host, least_docs).select("doc_id", "text", "clear_text")
+    # Only texts that lost lines can be depleted; the others are spared the count.
+    sized = clear.withColumn("line_chars", F.when(F.col("clear_text") != F.col("text"), line_chars(F.col("text"))).otherwise(0).cast("long"))
+    removed = F.when(F.col("line_chars") > 0, F.col("line_chars") - line_chars(F.col("clear_text"))).otherwise(0).cast("long")
+    measured = text_measures(sized.withColumn("removed_chars", removed))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    measured = text_measures(docs.select("doc_id", "text")).drop("text")
-    removed = F.coalesce("removed_chars", F.lit(0)).cast("long")
-    remains = F.coalesce("line_chars", F.lit(0)) - removed >= left * F.coalesce("line_chars", F.lit(0))
-    return (measured.join(depleted, "doc_id", "left")
-            .withColumns({"kept": ~failed & remains, "removed_chars": removed, "base_failed": failed})
+    remains = F.col("line_chars") - F.col("removed_chars") >= left * F.col("line_chars")
+    return (measured.withColumns({"kept": ~failed & remains, "base_failed": failed})
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                    "removed_chars"))
+                    "removed_chars", "clear_text"))

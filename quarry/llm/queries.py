@@ -21,7 +21,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document; its source is the host whose repeated lines count."""
-    return quality.quality_verdicts(table(spark, data_dir, "documents"))
+    return quality.quality_verdicts(table(spark, data_dir, "documents")).drop("clear_text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
