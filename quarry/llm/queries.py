@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language, licenses, mixing, neartext, packing, quality, repeats, secrets, vectors
+from quarry.llm import bpe, language, licenses, mixing, neartext, packing, phrases, quality, repeats, secrets, vectors
 from quarry.sources.tables import table
 
 
@@ -61,3 +61,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes of every document, with sources weighing 1, 2 and 3 in turn and repeated up to three times."""
     taken = mixing.repeats_by_source(table(spark, data_dir, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most exceed chance in standing together."""
+    return phrases.top_collocations(table(spark, data_dir, "documents"))
