@@ -25,18 +25,19 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 
 def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...] | list[str] = (),
                  sums: tuple[str, ...] | list[str] = (), lags: tuple[str, ...] | list[str] = (),
-                 row_col: str = "_row", partitions: int | None = None) -> DataFrame:
+                 row_col: str = "_row", partitions: int | None = None, fills: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Add, in the order ``group_cols`` (ascending) then ``order``, within each group:
 
     * ``row_col``: 1-based position;
     * ``cum_<c>`` for each ``c`` in ``sums``: inclusive running sum (NULL counts as 0), double;
-    * ``prev_<c>`` for each ``c`` in ``lags``: the previous row's value as double, NULL on the first row.
+    * ``prev_<c>`` for each ``c`` in ``lags``: the previous row's value as double, NULL on the first row;
+    * ``last_<c>`` for each ``c`` in ``fills``: the latest value up to this row that is not NULL, as double.
 
     ``order`` must make the order total (end with a unique column) when positions must be exact.
     The sorted rows are checkpointed once so that both the per-partition results and the boundary
     table come from the same partitioning.
     """
-    group_cols, sums, lags = list(group_cols), list(sums), list(lags)
+    group_cols, sums, lags, fills = list(group_cols), list(sums), list(lags), list(fills)
     spark = df.sparkSession
     from quarry.session import checkpoint_root, ship_package
     checkpoint_root(spark)
@@ -52,6 +53,7 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
              T.StructField("_seq", T.LongType(), False), T.StructField("_row_local", T.LongType(), False)]
     extra += [T.StructField(f"_cum_{c}", T.DoubleType(), False) for c in sums]
     extra += [T.StructField(f"_prev_{c}", T.DoubleType(), True) for c in lags]
+    extra += [T.StructField(f"_last_{c}", T.DoubleType(), True) for c in fills]
     out_schema = T.StructType(list(df.schema.fields) + extra)
     in_names = df.columns
     out_names = [f.name for f in out_schema.fields]
@@ -63,6 +65,7 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
         carry_row = 0
         carry_sums = np.zeros(len(sums))
         carry_lags = [None] * len(lags)
+        carry_fills = [np.nan] * len(fills)
         for rb in batches:
             rows = rb.num_rows
             if rows == 0:
@@ -103,6 +106,12 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
                 out.append(pa.array(p, mask=null_prev))
                 last = v[-1]
                 new_lags.append(None if np.isnan(last) else float(last))
+            for j, c in enumerate(fills):
+                v = rb.column(rb.schema.get_field_index(c)).cast(pa.float64()).to_numpy(zero_copy_only=False)
+                at = np.maximum.accumulate(np.where(np.isnan(v), -1, idx))
+                found = np.where(at >= start, v[at], np.where(continued, carry_fills[j], np.nan))
+                out.append(pa.array(found, mask=np.isnan(found)))
+                carry_fills[j] = found[-1]
             carry_hash = h[-1]
             carry_row = int(row_local[-1])
             carry_sums = np.array(new_sums) if sums else carry_sums
@@ -114,7 +123,7 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
 
     # One row per partition: its first and last group, and the last row's running values.
     last = F.struct(*([F.col("_row_local").alias("r")] + [F.col(f"_cum_{c}").alias(f"s_{c}") for c in sums]
-                      + [F.col(c).cast("double").alias(f"l_{c}") for c in lags]))
+                      + [F.col(c).cast("double").alias(f"l_{c}") for c in lags] + [F.col(f"_last_{c}").alias(f"f_{c}") for c in fills]))
     bounds = local.groupBy("_pid").agg(
         F.min_by("_ghash", "_seq").alias("first_hash"),
         F.max_by("_ghash", "_seq").alias("last_hash"),
@@ -129,7 +138,8 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
     carry = (ends.union(starts)
              .select("_pid", "h", "asks", F.sum("last.r").over(before).alias("_off_row"),
                      *[F.sum(f"last.s_{c}").over(before).alias(f"_off_{c}") for c in sums],
-                     *[latest[f"l_{c}"].alias(f"_lag_{c}") for c in lags])
+                     *[latest[f"l_{c}"].alias(f"_lag_{c}") for c in lags],
+                     *[F.last(f"last.f_{c}", ignorenulls=True).over(before).alias(f"_fill_{c}") for c in fills])
              .filter("asks and _off_row is not null").drop("asks").withColumnRenamed("h", "_first_hash"))
     # The boundary table has at most one row per partition, a bound fixed by the partition count.
     joined = local.join(F.broadcast(carry), "_pid", "left")
@@ -141,6 +151,8 @@ def ordered_scan(df: DataFrame, order: list[Column], group_cols: tuple[str, ...]
     for c in lags:
         is_first_row = in_first & (F.col("_row_local") == 1)
         cols.append(F.when(is_first_row, F.col(f"_lag_{c}")).otherwise(F.col(f"_prev_{c}")).alias(f"prev_{c}"))
+    for c in fills:
+        cols.append(F.coalesce(f"_last_{c}", F.when(in_first, F.col(f"_fill_{c}"))).alias(f"last_{c}"))
     return joined.select(*cols)
 
 
