@@ -2,8 +2,8 @@
 
 Features are cut into quantile bins once. Each tree level is one map-only pass: every task
 traverses the partial tree for its rows and adds gradient and Hessian sums into a NumPy histogram
-per (node, class, feature, bin); only those fixed-size histograms reach the driver, which picks the
-best split of every node, including the side that missing values take. Leaf values come from the
+per (node, class, feature, bin). Spark adds these up feature by feature, so one histogram for each level
+reaches the driver, however many tasks there are. It picks the best split of every node, including the side that missing values take. Leaf values come from the
 last level's histograms, so a depth-d round costs d passes. Margins are updated by a map over the
 cached rows and checkpointed every few rounds. Binary labels use the logistic loss with one tree
 per round; more classes use the softmax loss with one tree per class per round. Rows of named
@@ -33,6 +33,7 @@ class BoostedTrees:
     n_bins: int
     depth: int
     base_margin: list[float]
+    missing: float | None = None
     trees: list[dict] = field(default_factory=list)
     history: list[tuple[int, str, float]] = field(default_factory=list)
 
@@ -104,17 +105,34 @@ def _decode(rb: pa.RecordBatch, F_: int, K: int):
     return bins, m, y, sets
 
 
+def _add_up(batches):
+    """Sum the vectors of equal ``slot`` and ``name``."""
+    sums = {}
+    for rb in batches:
+        for slot, name, values in zip(*(c.to_pylist() for c in rb.columns)):
+            found = np.frombuffer(values)
+            sums[slot, name] = sums[slot, name] + found if (slot, name) in sums else found
+    yield _sum_rows(sums)
+
+
+def _sum_rows(sums: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([k[0] for k in sums], pa.int32()), pa.array([k[1] for k in sums], pa.string()),
+                                       pa.array([v.tobytes() for v in sums.values()], pa.binary())], names=["slot", "name", "sums"])
+
+
 def _histograms(df: DataFrame, levels: list, n_classes: int, F_: int, n_bins: int, train_set: str,
-                count_errors: bool):
-    """One pass: summed (g, h) histograms of shape (nodes, K, F, bins+1) and per-set error counts."""
+                count_errors: bool, tasks: int = 2):
+    """One pass: summed (g, h) histograms of shape (nodes, K, F, bins+1) and per-set error counts.
+
+    What a task has for one feature is a row; the rows of a feature are added up in one place. A single task's
+    rows are whole already.
+    """
     K = 1 if n_classes == 2 else n_classes
     n_nodes = 2 ** len(levels)
-    size = n_nodes * K * F_ * (n_bins + 1)
+    cells = n_nodes * K * (n_bins + 1)
 
     def run(batches):
-        hg = np.zeros(size)
-        hh = np.zeros(size)
-        errs = {}
+        sums = {(f, ""): np.zeros(2 * cells) for f in range(F_)}
         for rb in batches:
             if rb.num_rows == 0:
                 continue
@@ -122,44 +140,33 @@ def _histograms(df: DataFrame, levels: list, n_classes: int, F_: int, n_bins: in
             sets = np.array(sets, dtype=object)
             if count_errors:
                 pred = (m[:, 0] > 0).astype(np.int64) if n_classes == 2 else m.argmax(axis=1)
-                wrong = pred != y
                 for s in np.unique(sets):
                     sel = sets == s
-                    e = errs.setdefault(s, [0, 0])
-                    e[0] += int(wrong[sel].sum())
-                    e[1] += int(sel.sum())
+                    sums[-1, s] = sums.get((-1, s), 0) + np.array([(pred != y)[sel].sum(), sel.sum()], float)
             tr = sets == train_set
             if not tr.any():
                 continue
             bins, m, y = bins[tr], m[tr], y[tr]
             g, h = _grad_hess(m, y, n_classes)
             node = _traverse(bins, levels, n_bins, K)
-            f_idx = np.arange(F_)[None, :]
             for k in range(K):
-                idx = (((node[:, k][:, None] * K + k) * F_ + f_idx) * (n_bins + 1) + bins).ravel()
-                hg += np.bincount(idx, weights=np.repeat(g[:, k], F_), minlength=size)
-                hh += np.bincount(idx, weights=np.repeat(h[:, k], F_), minlength=size)
-        err_rows = [(s, c[0], c[1]) for s, c in errs.items()]
-        yield pa.RecordBatch.from_pydict({
-            "g": [hg.tobytes()], "h": [hh.tobytes()],
-            "errs": [[{"s": s, "wrong": w, "n": n} for s, w, n in err_rows]]},
-            schema=pa.schema([("g", pa.binary()), ("h", pa.binary()),
-                              ("errs", pa.list_(pa.struct([("s", pa.string()), ("wrong", pa.int64()), ("n", pa.int64())])))]))
-
-    schema = "g binary, h binary, errs array<struct<s:string,wrong:bigint,n:bigint>>"
-    parts = df.mapInArrow(run, schema).collect()
-    G = np.zeros(size)
-    H = np.zeros(size)
+                for f in range(F_):
+                    at = (node[:, k] * K + k) * (n_bins + 1) + bins[:, f]
+                    sums[f, ""][:cells] += np.bincount(at, weights=g[:, k], minlength=cells)
+                    sums[f, ""][cells:] += np.bincount(at, weights=h[:, k], minlength=cells)
+        yield _sum_rows(sums)
+
+    parts = df.mapInArrow(run, "slot int, name string, sums binary")
+    if tasks > 1:
+        parts = parts.repartition("slot").mapInArrow(_add_up, parts.schema)
+    both = np.zeros((2, n_nodes, K, F_, n_bins + 1))
     errors = {}
-    for p in parts:
-        G += np.frombuffer(p["g"])
-        H += np.frombuffer(p["h"])
-        for e in p["errs"] or []:
-            acc = errors.setdefault(e["s"], [0, 0])
-            acc[0] += e["wrong"]
-            acc[1] += e["n"]
-    shape = (n_nodes, K, F_, n_bins + 1)
-    return G.reshape(shape), H.reshape(shape), errors
+    for slot, name, sums in parts.collect():
+        if slot < 0:
+            errors[name] = np.frombuffer(sums).tolist()
+        else:
+            both[:, :, :, slot] = np.frombuffer(sums).reshape(2, n_nodes, K, n_bins + 1)
+    return both[0], both[1], errors
 
 
 def _split_level(G: np.ndarray, H: np.ndarray, n_bins: int, lam: float, min_child: float):
@@ -224,6 +231,7 @@ def fit(data: DataFrame, features: list[str], label: str, n_classes: int, rounds
 
     Returns the model and the rows with ``_m`` (final margins) and ``_set``, so held-out sets are
     scored by the same passes. ``missing`` marks an extra value (such as 0) to treat as absent.
+    Rows without a label are left out of every set.
     With ``track_errors`` the model's history holds (round, set, error) for every set.
     """
     spark = data.sparkSession
@@ -234,7 +242,7 @@ def fit(data: DataFrame, features: list[str], label: str, n_classes: int, rounds
     sets = F.col(set_col) if set_col else F.lit(train_set)
     keep = list(keep)
     base = data.select(*keep, *[F.col(c).cast("double").alias(c) for c in features],
-                       F.col(label).cast("int").alias("_y"), sets.alias("_set"))
+                       F.col(label).cast("int").alias("_y"), sets.alias("_set")).filter("_y is not null")
     train = base.filter(F.col("_set") == train_set)
     probs = [(i + 1) / n_bins for i in range(n_bins - 1)]
     cleaned = train.select(*[(F.when(F.col(c) != F.lit(missing), F.col(c)) if missing is not None else F.col(c)).alias(c)
@@ -253,12 +261,12 @@ def fit(data: DataFrame, features: list[str], label: str, n_classes: int, rounds
     n_rows = base.count()
     n_parts = max(1, math.ceil(n_rows / rows_per_task))
     df = df.repartition(n_parts).checkpoint(eager=True)
-    model = BoostedTrees(cuts=cuts, n_classes=n_classes, n_bins=n_bins, depth=depth, base_margin=base_margin)
+    model = BoostedTrees(cuts=cuts, n_classes=n_classes, n_bins=n_bins, depth=depth, base_margin=base_margin, missing=missing)
     cached = []
     for r in range(rounds):
         levels = []
         for lvl in range(depth):
-            G, H, errors = _histograms(df, levels, n_classes, F_, n_bins, train_set, track_errors and lvl == 0 and r > 0)
+            G, H, errors = _histograms(df, levels, n_classes, F_, n_bins, train_set, track_errors and lvl == 0 and r > 0, n_parts)
             if errors:
                 for s, (w, n) in sorted(errors.items()):
                     model.history.append((r, s, w / n if n else None))
@@ -276,7 +284,7 @@ def fit(data: DataFrame, features: list[str], label: str, n_classes: int, rounds
             df = df.cache()
             cached.append(df)
     if track_errors:
-        _, _, errors = _histograms(df.filter(F.lit(False)).unionByName(df), [], n_classes, F_, n_bins, "\u0000", True)
+        _, _, errors = _histograms(df, [], n_classes, F_, n_bins, "\u0000", True, n_parts)
         for s, (w, n) in sorted(errors.items()):
             model.history.append((rounds, s, w / n if n else None))
     return model, df
@@ -290,3 +298,51 @@ def probabilities(margins: Column, n_classes: int) -> Column:
     exps = F.transform(margins, lambda m: F.exp(m - mx))
     total = F.aggregate(exps, F.lit(0.0), lambda a, e: a + e)
     return F.transform(exps, lambda e: e / total)
+
+
+def save(model: BoostedTrees, spark, path: str) -> None:
+    """Store a model as two tables under ``path``: its settings and cut points, and a row for each tree."""
+    settings = (model.cuts, model.n_classes, model.n_bins, model.depth, model.base_margin, model.missing)
+    trees = []
+    for r, tree in enumerate(model.trees):
+        for k in range(len(tree["leaves"])):
+            splits = [np.concatenate([level[part][k] for level in tree["levels"]]).tolist() for part in range(3)]
+            trees.append((r, k, *splits, tree["leaves"][k].tolist()))
+    spark.createDataFrame([settings], "cuts array<array<double>>, n_classes int, n_bins int, depth int, base_margin array<double>, "
+                                      "missing double").write.parquet(f"{path}/settings")
+    spark.createDataFrame(trees, "round int, class int, feature array<int>, bin array<int>, missing_left array<boolean>, "
+                                 "leaves array<double>").write.parquet(f"{path}/trees")
+
+
+def load(spark, path: str) -> BoostedTrees:
+    """The model that :func:`save` stored under ``path``."""
+    settings = spark.read.parquet(f"{path}/settings").first().asDict()
+    model = BoostedTrees(**settings)
+    rounds: dict[int, list] = {}
+    for row in spark.read.parquet(f"{path}/trees").orderBy("round", "class").collect():  # rounds times classes
+        rounds.setdefault(row["round"], []).append(row)
+    for trees in rounds.values():
+        parts = [np.array([t[c] for t in trees]) for c in ("feature", "bin", "missing_left")]
+        model.trees.append({"levels": [tuple(p[:, 2 ** level - 1:2 ** (level + 1) - 1] for p in parts) for level in range(model.depth)],
+                            "leaves": np.array([t["leaves"] for t in trees])})
+    return model
+
+
+def score(model: BoostedTrees, data: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of new rows and ``_m``, their margins; ``features`` in the order of training."""
+    ship_package(data.sparkSession)
+    base = data.select(*keep, *(F.col(c).cast("double").alias(c) for c in features), F.lit(0).alias("_y"), F.lit("").alias("_set"))
+    rows = _binned(base, features, model.cuts, model.missing, model.n_bins, model.base_margin, keep)
+    K = len(model.base_margin)
+
+    def run(batches):
+        for rb in batches:
+            if rb.num_rows:
+                bins, m, _, _ = _decode(rb, len(features), K)
+                for tree in model.trees:
+                    node = _traverse(bins, tree["levels"], model.n_bins, K)
+                    m = m + np.stack([tree["leaves"][k][node[:, k]] for k in range(K)], axis=1)
+                margins = pa.ListArray.from_arrays(pa.array(np.arange(0, m.size + 1, K, dtype=np.int32)), pa.array(m.ravel()))
+                yield pa.RecordBatch.from_arrays([*(rb.column(rb.schema.get_field_index(c)) for c in keep), margins], names=[*keep, "_m"])
+
+    return rows.mapInArrow(run, T.StructType([*(data.schema[c] for c in keep), T.StructField("_m", T.ArrayType(T.DoubleType()))]))
