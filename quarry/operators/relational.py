@@ -115,3 +115,12 @@ def subtract(a: DataFrame, b: DataFrame) -> DataFrame:
     """
     cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in a.columns])
     return a.join(b.distinct(), cond, "left_anti")
+
+
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows of two versions of a table, with ``in_before`` and ``in_after``; NULLs are equal.
+
+    Union, intersection and both differences in one exchange: keep the rows with the marks wanted.
+    """
+    marked = before.withColumns({"_b": F.lit(True), "_a": F.lit(False)}).unionByName(after.withColumns({"_b": F.lit(False), "_a": F.lit(True)}))
+    return marked.groupBy(*before.columns).agg(F.bool_or("_b").alias("in_before"), F.bool_or("_a").alias("in_after"))
