@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
+
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Even out partition sizes after a selective filter (round-robin shuffle)."""
@@ -34,3 +36,19 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def store_in_buckets(df: DataFrame, keys: list[str], n: int, name: str) -> DataFrame:
+    """Store ``df`` in ``n`` buckets by ``keys``, sorted in each, and read it back.
+
+    Tables stored with equal keys and numbers of buckets can be joined and grouped by the keys without an exchange. The files
+    stay under the shared checkpoint folder; the name that Spark needs for them in its catalog is given up again.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    entry = path.rsplit("/", 1)[1].replace("-", "_")
+    df.write.bucketBy(n, *keys).sortBy(*keys).option("path", path).saveAsTable(entry)
+    stored = spark.table(entry)
+    stored.schema  # the table is looked up before its name goes
+    spark.sql(f"DROP TABLE {entry}")
+    return stored

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.asof import join_as_of
+from quarry.operators.layout import store_in_buckets
+from quarry.operators.recommend import rating_matrix
+from quarry.plans.ratings import MATRIX_CTE
 from quarry.sources.tables import table
 
 
@@ -31,3 +34,33 @@ film AS (SELECT t.id, count(*)::BIGINT AS n_ratings, avg(r.rating) AS mean_ratin
          JOIN r ON t.movie_id = r.movie_id AND r.rated_at <= t.tagged_at GROUP BY t.id)
 SELECT user_id, movie_id, tag, tagged_at, own_rating, coalesce(n_ratings, 0)::BIGINT AS n_ratings, mean_rating
 FROM t LEFT JOIN own USING (id) LEFT JOIN film USING (id)"""
+
+
+def user_films(rated: DataFrame, tagged: DataFrame) -> DataFrame:
+    """What each user rated and tagged, film by film, from two tables stored in equal buckets by ``user_id``.
+
+    Both sides are brought to one row per user, so the join needs no other order than the stored one. Such a row holds the
+    films of one user: no more than the catalogue has.
+    """
+    scores = rated.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("movie_id", F.struct("rating", "rated_at")))).alias("scores"))
+    texts = tagged.groupBy("user_id", "movie_id").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    texts = texts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("movie_id", "tags"))).alias("texts"))
+    films = F.array_union(*(F.coalesce(F.map_keys(c), F.array().cast("array<bigint>")) for c in ("scores", "texts")))
+    rows = scores.join(texts, "user_id", "full_outer").withColumn("movie_id", F.explode(films))
+    score = F.try_element_at("scores", F.col("movie_id"))
+    return rows.select("user_id", "movie_id", score["rating"].alias("rating"), score["rated_at"].alias("rated_at"),
+                       F.coalesce(F.try_element_at("texts", F.col("movie_id")), F.array().cast("array<string>")).alias("tags"))
+
+
+def user_movie_history(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Every user's rated and tagged films. Both tables are stored by user first, in as many buckets as there are shuffle partitions."""
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rated = rating_matrix(table(spark, data_dir, "ratings")).select("user_id", "movie_id", "rating", "rated_at")
+    tagged = table(spark, data_dir, "movie_tags").select("user_id", "movie_id", "tag").distinct()
+    return user_films(*(store_in_buckets(df.repartition(buckets, "user_id"), ["user_id"], buckets, name)
+                        for df, name in ((rated, "ratings-by-user"), (tagged, "tags-by-user"))))
+
+
+USER_MOVIE_HISTORY_SQL = f"""WITH {MATRIX_CTE},
+tags AS (SELECT user_id, movie_id, list_sort(list(DISTINCT tag)) AS tags FROM movie_tags GROUP BY user_id, movie_id)
+SELECT user_id, movie_id, rating, rated_at, coalesce(tags, []) AS tags FROM matrix FULL JOIN tags USING (user_id, movie_id)"""
