@@ -6,6 +6,9 @@ Most jobs start from the rating matrix: one current rating per (user, film), the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from quarry.operators.models import best_index
 from quarry.operators.ordering import dense_index, global_rank, top_k_per_group
 from quarry.operators.recommend import active_ratings, item_neighbors, neighbors_by_metric, rating_matrix, title_ratios
 from quarry.operators.series import to_series
-from quarry.session import materialize
+from quarry.session import materialize, scratch_path
 from quarry.sources.tables import table
 
 
@@ -465,30 +468,56 @@ def movie_als_recommend_new_user(spark: SparkSession, data_dir: str, n: int = 10
 # ---- neural recommenders ----
 
 
+def rating_parts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Training (draw below 0.6), validation (below 0.8) and test ratings with users ``u`` and films ``i`` numbered densely."""
+    m = dense_index(dense_index(keyed_matrix(spark, data_dir), "user_id", "u"), "movie_id", "i").select(
+        F.col("u").cast("long").alias("u"), F.col("i").cast("long").alias("i"), "rating", "draw")
+    m = materialize(m, "numbered-ratings")
+    return [m.filter(rule).drop("draw") for rule in ("draw < 0.6", "draw >= 0.6 and draw < 0.8", "draw >= 0.8")]
+
+
+#: Embeddings that start away from zero let a film's or user's general level be learned first.
+GMF = neural.NetSpec("gmf", mf_dim=10, start=0.3)
+
+
 def _neural(spark: SparkSession, data_dir: str, spec: neural.NetSpec) -> DataFrame:
-    """Train on draw < 0.72, validate on 0.72 <= draw < 0.8 (a tenth of the training rows), test on
-    the rest; ids renumbered densely. One row per epoch with the kept weights' test RMSE."""
-    m = keyed_matrix(spark, data_dir)
-    m = dense_index(dense_index(m, "user_id", "u"), "movie_id", "i").select(
-        F.col("u").cast("long").alias("u"), F.col("i").cast("long").alias("i"), "rating", "draw").checkpoint()
-    train = m.filter(F.col("draw") < 0.72).drop("draw")
-    valid = m.filter((F.col("draw") >= 0.72) & (F.col("draw") < 0.8)).drop("draw")
-    test = m.filter(F.col("draw") >= 0.8).drop("draw")
-    h = neural.train(spec, train, valid, test, max_epochs=30, patience=10, shards=neural.SHARDS)
-    rows = [(e, float(tr), float(v) if v is not None else None, h.test_rmse) for e, tr, v in h.epochs]
-    return spark.createDataFrame(rows, "epoch int, train_rmse double, validation_rmse double, test_rmse double")
+    """One row per epoch with the kept weights' test RMSE."""
+    h = neural.train(spec, *rating_parts(spark, data_dir), max_epochs=30, patience=10)
+    return spark.createDataFrame([(*epoch, h.test_rmse) for epoch in h.epochs],
+                                 "epoch int, train_rmse double, validation_rmse double, test_rmse double")
 
 
 def movie_gmf_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _neural(spark, data_dir, neural.NetSpec("gmf", mf_dim=10, reg=1e-3))
+    return _neural(spark, data_dir, GMF)
 
 
 def movie_mlp_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _neural(spark, data_dir, neural.NetSpec("mlp", layers=(64, 32, 16, 8)))
+    return _neural(spark, data_dir, neural.NetSpec("mlp", layers=(64, 32, 16, 8), reg=1e-6, lr=1e-3))
 
 
 def movie_neumf_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _neural(spark, data_dir, neural.NetSpec("neumf", mf_dim=10, layers=(64, 32, 16, 8)))
+    return _neural(spark, data_dir, neural.NetSpec("neumf", mf_dim=10, layers=(64, 32, 16, 8), reg=1e-6, lr=1e-3))
+
+
+OPTIMIZERS = ["sgd", "adam", "rmsprop", "adagrad"]
+
+
+def movie_optimizer_tune(spark: SparkSession, data_dir: str, store: str | None = None, go_on: bool = False) -> DataFrame:
+    """Errors of the factorisation network with each optimiser, and which has the lowest validation error.
+
+    Every epoch is kept in ``store``; with ``go_on``, trainings that were stopped there are continued.
+    """
+    parts, store = rating_parts(spark, data_dir), store or scratch_path(spark, "optimizers")
+
+    def trained(name: str) -> neural.History:
+        return neural.train(replace(GMF, optimizer=name), *parts, store=f"{store}/{name}", go_on=go_on)
+
+    with ThreadPoolExecutor(len(OPTIMIZERS)) as pool:  # the trainings share the cluster
+        found = list(pool.map(trained, OPTIMIZERS))
+    lowest = [min((v for _, _, v in h.epochs if v is not None), default=None) for h in found]
+    best = best_index(lowest, larger_is_better=False)
+    return spark.createDataFrame([(name, len(h.epochs), v, h.test_rmse, i == best) for i, (name, h, v) in enumerate(zip(OPTIMIZERS, found, lowest))],
+                                 "optimizer string, epochs int, validation_rmse double, test_rmse double, best boolean")
 
 
 # ---- further rating and catalogue reports ----
