@@ -11,11 +11,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import DataFrame
 
 from quarry.llm.words import scrambled, slices
@@ -26,6 +28,11 @@ from quarry.session import ship_package
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 OTHER, LETTER, NUMBER, SPACE = range(4)
 NEVER = np.iinfo(np.int64).max
+#: Texts are encoded about so many characters at a time. A longer one is cut where a space between letters starts a new piece anyway.
+AT_ONCE = 1 << 20
+CUT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
+#: Sums of powers tell short pieces apart; for longer ones, regular texts are known that share a sum.
+SHORT = 256
 BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -195,12 +202,27 @@ class Codec:
         """Token ids of all texts one after the other (int32), and how many each text has."""
         if self.marks and any(mark in t for mark in self.special for t in texts):
             parts = [[p for p in self.marks.split(t) if p] for t in texts]
-            ids, counts = self._encode([p for ps in parts for p in ps if p not in self.special])
+            ids, counts = self._encode_parts([p for ps in parts for p in ps if p not in self.special])
             plain = iter(np.split(ids, np.cumsum(counts)))
             rows = [[np.array([self.special[p]], np.int32) if p in self.special else next(plain) for p in ps] for ps in parts]
             return (np.concatenate([np.zeros(0, np.int32), *(x for r in rows for x in r)]),
                     np.array([sum(map(len, r)) for r in rows], np.int64))
-        return self._encode(texts)
+        return self._encode_parts(texts)
+
+    def _encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if sum(map(len, texts)) <= AT_ONCE:
+            return self._encode(texts)
+        ids, counts, held, size = [], np.zeros(len(texts), np.int64), [], 0
+        parts = [(i, part) for i, text in enumerate(texts) for part in parts_of(text)]
+        for at, (i, part) in enumerate(parts):
+            held.append((i, part))
+            size += len(part)
+            if size >= AT_ONCE or at == len(parts) - 1:
+                found, each = self._encode([p for _, p in held])
+                ids.append(found)
+                np.add.at(counts, [j for j, _ in held], each)
+                held, size = [], 0
+        return np.concatenate(ids), counts
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = "".join(texts)
@@ -216,6 +238,8 @@ class Codec:
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(scrambled(signs.astype(np.uint64) + np.uint64(1)) * power[:n], out=total[1:])
         hashes = (total[stops] - total[starts]) * inverse[starts]
+        for i in np.flatnonzero(stops - starts > SHORT):
+            hashes[i] = xxhash.xxh3_64_intdigest(joined[starts[i]:stops[i]])
         unique, one, back = np.unique(hashes, return_index=True, return_inverse=True)
 
         if len(self.known) + len(unique) > self.cached_pieces:
@@ -259,6 +283,15 @@ class Codec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
 
+def parts_of(text: str) -> Iterator[str]:
+    """A text in parts of about AT_ONCE characters whose pieces are those of the whole."""
+    start = 0
+    while len(text) - start > AT_ONCE and (cut := CUT.search(text, start + AT_ONCE)):
+        yield text[start:cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 @lru_cache(maxsize=2)
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd number and of its inverse, modulo 2**64."""
@@ -272,11 +305,21 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def codec(spec: str) -> Codec:
-    """One codec for each Python worker."""
+def _codec(spec: str) -> Codec:
     return Codec(spec)
 
 
+@contextmanager
+def codec(spec: str) -> Iterator[Codec]:
+    """The Python worker's codec for one task. Workers are used again, so the pieces it has learned go when the task ends."""
+    own = _codec(spec)
+    try:
+        yield own
+    finally:
+        own.forget()
+        powers.cache_clear()
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The text of a byte-level vocabulary file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -294,14 +337,14 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     spec = spark.sparkContext.broadcast(read_vocabulary(vocabulary))  # one vocabulary file, about 1.5 MB
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(spec.value)
-        for part in slices(batches, "text"):
-            ids, counts = own.encode([t or "" for t in part.column("text").to_pylist()])
-            rows = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([r.tobytes() for r in rows], pa.binary()),
-                 pa.array([own.decode_bytes(r).decode("utf-8", "replace") for r in rows], pa.string())],
-                names=["doc_id", "ids", "decoded"])
+        with codec(spec.value) as own:
+            for part in slices(batches, "text"):
+                ids, counts = own.encode([t or "" for t in part.column("text").to_pylist()])
+                rows = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([r.tobytes() for r in rows], pa.binary()),
+                     pa.array([own.decode_bytes(r).decode("utf-8", "replace") for r in rows], pa.string())],
+                    names=["doc_id", "ids", "decoded"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, ids binary, decoded string")

@@ -7,11 +7,11 @@ total wins. If the runner-up is nearly as small, the text is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from quarry.llm.words import slices
 from quarry.session import ship_package
 
 UNKNOWN = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
+NO_LETTERS = regex.compile(r"[^\p{L}]+")
 BLOCK = 4096
 #: Greedy search with short matches: syllables count, and it is faster than the levels that find them.
 SEARCH = {"window_log": 18, "hash_log": 17, "chain_log": 17, "search_log": 2, "min_match": 4,

@@ -22,8 +22,8 @@ from quarry.llm.components import Groups, connected_components
 from quarry.llm.words import MIX, WordHashes, gram_hashes, scrambled, slices
 from quarry.session import materialize, ship_package
 
-BANDS = 8         # in each of the two collections, so 64 tables
-PER_BAND = 3      # minhashes; at similarity 0.85 one pair in a thousand meets in no table
+BANDS = 10        # in each of the two collections, so 100 tables
+PER_BAND = 3      # minhashes; at similarity 0.85 one pair in seven thousand meets in no table
 BLOCK = 200       # documents; a task holds two blocks at a time
 
 

@@ -35,19 +35,20 @@ def token_runs(docs: DataFrame, separator: int = 0, vocabulary: str | None = Non
     spec = spark.sparkContext.broadcast(read_vocabulary(vocabulary))  # one vocabulary file, about 1.5 MB
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, task, place = codec(spec.value), TaskContext.get().partitionId(), 0
-        for part in slices(batches, "text"):
-            ids, counts = own.encode([t or "" for t in part.column("text").to_pylist()])
-            ends = np.cumsum(counts)
-            ids = np.insert(ids, ends, separator).astype("<u4")
-            sizes = counts + 1
-            ends = np.cumsum(sizes)
-            offsets = np.concatenate([[0], ends * 4]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.full(len(sizes), task, np.int32)), pa.array(place + ends - sizes), pa.array(sizes),
-                 pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
-                names=["doc_id", "task", "place", "size", "ids"])
-            place += int(ends[-1])
+        task, place = TaskContext.get().partitionId(), 0
+        with codec(spec.value) as own:
+            for part in slices(batches, "text"):
+                ids, counts = own.encode([t or "" for t in part.column("text").to_pylist()])
+                ends = np.cumsum(counts)
+                ids = np.insert(ids, ends, separator).astype("<u4")
+                sizes = counts + 1
+                ends = np.cumsum(sizes)
+                offsets = np.concatenate([[0], ends * 4]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.full(len(sizes), task, np.int32)), pa.array(place + ends - sizes), pa.array(sizes),
+                     pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
+                    names=["doc_id", "task", "place", "size", "ids"])
+                place += int(ends[-1])
 
     kind = dict(docs.dtypes)["doc_id"]
     path = scratch_path(spark, "token-runs")
