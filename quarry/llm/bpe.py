@@ -46,7 +46,7 @@ def byte_alphabet() -> dict[str, int]:
 class Codec:
     """Encoder and decoder for one byte-level vocabulary (the text of its JSON file)."""
 
-    def __init__(self, spec: str, cached_pieces: int = 1_500_000):
+    def __init__(self, spec: str, cached_pieces: int = 700_000):
         model = json.loads(spec)
         alphabet = byte_alphabet()
         vocab = {bytes(alphabet[c] for c in token): i for token, i in model["model"]["vocab"].items()

@@ -25,7 +25,7 @@ from quarry.session import ship_package
 WINDOW = 13
 ADDED = ("n_words", "n_removed", "kept_text")
 ROUNDS = 8
-SLICE = 4_000_000          # bytes of text that a task works on at a time
+SLICE = 2_000_000          # bytes of text that a task works on at a time
 BUCKET_TEXT = 2_000_000    # characters of text for each bucket of names
 
 
@@ -120,11 +120,13 @@ def sent_windows(ids: np.ndarray, texts: list, hashes: WordHashes, buckets: int,
     _, first, back = np.unique(grams, return_index=True, return_inverse=True)
     again = ids[owner[first]][back] < ids[owner]
     bucket = (names % np.uint64(buckets)).astype(np.int64)
+    # Within a bucket a short form of the name is enough: two names that share it are told apart by their windows.
+    names = (names // np.uint64(buckets)).astype(np.uint16)
     for kind, chosen in ((1, np.flatnonzero(~again)), (-1, np.flatnonzero(again))):
         chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
         edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1))
         for part in np.split(chosen, edges[1:]) if len(chosen) else []:
-            own = (names[part], grams[part]) if kind == 1 else ()
+            own = (grams[part], names[part]) if kind == 1 else ()
             # Neighbouring windows mostly share a name; differences and repeated names pack well.
             yield int(bucket[part[0]]), kind * len(part), packed(*own, np.diff(ids[owner[part]], prepend=0), np.diff(place[part], prepend=0))
 
@@ -143,8 +145,8 @@ def repeats_in(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, ...]:
     for count, data in rows:
         data, n = zstandard.ZstdDecompressor().decompress(data), abs(count)
         if count > 0:
-            names.append(np.frombuffer(data, np.uint64, n))
-            grams.append(np.frombuffer(data, np.uint64, n, 8 * n))
+            grams.append(np.frombuffer(data, np.uint64, n))
+            names.append(np.frombuffer(data, np.uint16, n, 8 * n))
         where = np.cumsum(np.frombuffer(data[-16 * n:], np.int64).reshape(2, n), axis=1)
         if count > 0:
             ids.append(where[0])
@@ -155,7 +157,7 @@ def repeats_in(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, ...]:
         ids, places, names, grams = map(np.concatenate, (ids, places, names, grams))
         # Only names that stand in several documents can hold a repeat.
         order = np.lexsort((ids, names))
-        group = np.cumsum(np.diff(names[order], prepend=names[order[0]]) != 0)
+        group = np.cumsum(np.concatenate([[False], names[order][1:] != names[order][:-1]]))
         edges = np.flatnonzero(np.diff(group, prepend=-1))
         several = ids[order][edges] < ids[order][np.append(edges[1:], len(order)) - 1]
         shared = order[several[group]]

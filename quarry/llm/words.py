@@ -17,7 +17,7 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 class WordHashes(dict):
     """Word (bytes) to 64-bit fingerprint; forgets everything beyond ``limit`` words to bound memory."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 300_000):
         super().__init__()
         self.limit = limit
 
