@@ -48,8 +48,8 @@ def weather_field_spec_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_by_spec(body, "line", SPEC, keep=["source_file"])
 
 
-WHOLE = r"^-?[0-9]{1,9}$"
-NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+WHOLE = r"^-?[0-9]{1,9}\z"
+NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def column_types(lines: DataFrame, width: int) -> list[str]:

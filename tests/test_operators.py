@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import aggregates as A
@@ -10,21 +14,26 @@ def ints(spark, xs, name="x"):
     return spark.createDataFrame([(x,) for x in xs], f"{name} long")
 
 
+def drawn(seed, n, *choices):
+    """Rows of random values, many of them repeated."""
+    draw = random.Random(seed)
+    return [tuple(draw.choice(c) for c in choices) for _ in range(n)]
+
+
 def test_set_operations(spark):
-    a, b = ints(spark, [1, 1, 2, 3]), ints(spark, [1, 1, 2, 5])
-    assert sorted(r[0] for r in R.intersect(a, b).collect()) == [1, 2]
-    assert sorted(r[0] for r in R.subtract(a, b).collect()) == [3]
-    assert sorted(r[0] for r in R.subtract(ints(spark, [1, 1, 2, 2, 3]), ints(spark, [2])).collect()) == [1, 1, 3]
+    left, right = ([x for x, in drawn(seed, 40, [None, *range(30)])] for seed in (1, 2))
+    a, b = ints(spark, left), ints(spark, right)
+    assert {r[0] for r in R.intersect(a, b).collect()} == set(left) & set(right)
+    assert Counter(r[0] for r in R.subtract(a, b).collect()) == Counter(x for x in left if x not in right)
 
 
 def test_keyed_aggregates(spark):
-    kv = spark.createDataFrame([(1, 2, 1), (2, 4, 2), (2, 6, 3)], "k long, v long, t long")
-    assert {r["k"]: r["v"] for r in A.as_map(kv, "k", "v", "t").collect()} == {1: 2, 2: 6}
-    assert {r["k"]: r["values"] for r in A.group_values(kv, ["k"], "v").collect()} == {1: [2], 2: [4, 6]}
-    values = {f"g{k}": [k * i * i - 3 * i for i in range(k + 1)] for k in range(5)}
-    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v long")
-    got = {r["k"]: r["mean"] for r in A.combine_mean(rows, ["k"], "v").collect()}
-    assert got.keys() == values.keys() and all(abs(got[k] - sum(vs) / len(vs)) < 1e-12 for k, vs in values.items())
+    rows = [(k, v, t) for t, (k, v) in enumerate(drawn(3, 60, "pqrs", range(-9, 10)))]
+    df = spark.createDataFrame(rows, "k string, v long, t long").repartition(3)
+    by_key = {key: [v for k, v, _ in rows if k == key] for key in {r[0] for r in rows}}
+    assert {r["k"]: r["v"] for r in A.as_map(df, "k", "v", "t").collect()} == {k: vs[-1] for k, vs in by_key.items()}
+    assert {r["k"]: r["values"] for r in A.group_values(df, ["k"], "v").collect()} == {k: sorted(vs) for k, vs in by_key.items()}
+    assert {r["k"]: r["mean"] for r in A.combine_mean(df, ["k"], "v").collect()} == pytest.approx({k: sum(vs) / len(vs) for k, vs in by_key.items()})
 
 
 def test_sum_squares_and_extremes(spark):
@@ -36,13 +45,15 @@ def test_sum_squares_and_extremes(spark):
 
 
 def test_joins_and_not_in(spark):
-    a = spark.createDataFrame([(1, 2), (2, 1), (2, 2)], "k long, v long")
-    b = spark.createDataFrame([(2, 5), (3, 1)], "k long, v long")
-    assert sorted(map(tuple, R.join_suffixed(a, b, ["k"]).collect())) == [(2, 1, 5), (2, 2, 5)]
-    assert sorted(map(tuple, R.subtract_by_key(a, b, ["k"]).collect())) == [(1, 2)]
-    with_null = spark.createDataFrame([(2,), (None,)], "k long")
+    left, right = drawn(4, 25, range(12), range(5)), drawn(5, 9, range(12), range(5))
+    a, b = (spark.createDataFrame(rows, "k long, v long") for rows in (left, right))
+    assert Counter(map(tuple, R.join_suffixed(a, b, ["k"]).collect())) == Counter((k, v, w) for k, v in left for j, w in right if j == k)
+    alone = [row for row in left if row[0] not in {k for k, _ in right}]
+    assert Counter(map(tuple, R.subtract_by_key(a, b, ["k"]).collect())) == Counter(alone)
+    assert Counter(map(tuple, R.not_in(spark, a, b, "k").collect())) == Counter(alone)
+    with_null = b.select("k").union(spark.createDataFrame([(None,)], "k long"))
     assert R.not_in(spark, a, with_null, "k").count() == 0
-    assert R.subtract_by_key(a, with_null, ["k"]).count() == 1
+    assert R.subtract_by_key(a, with_null, ["k"]).count() == len(alone)
 
 
 def test_layout_and_bucket(spark):
@@ -55,18 +66,20 @@ def test_layout_and_bucket(spark):
 
 
 def test_user_accumulator_and_table_function(spark):
-    kv = spark.createDataFrame([(1, 2.0), (2, 4.0), (2, 6.0)], "k long, v double").repartition(3)
+    pairs = drawn(6, 50, range(4), [0.5, 1.25, 8.0, -3.0])
+    kv = spark.createDataFrame(pairs, "k long, v double").repartition(3)
+    means = {key: sum(v for k, v in pairs if k == key) / sum(k == key for k, _ in pairs) for key in {k for k, _ in pairs}}
     got = U.aggregate_by(kv, ["k"], "v", create=lambda: (0.0, 0), add=lambda s, v: (s[0] + v, s[1] + 1),
                          merge=lambda a, b: (a[0] + b[0], a[1] + b[1]), finish=lambda s: s[0] / s[1],
                          result_type="double")
-    assert {r["k"]: r["result"] for r in got.collect()} == {1: 2.0, 2: 5.0}
+    assert {r["k"]: r["result"] for r in got.collect()} == pytest.approx(means)
     rows = spark.createDataFrame([(1, 3), (2, 0)], "id long, n long")
     out = U.expand_rows(rows, lambda n: [(i,) for i in range(n)], ["n"], "i long")
     assert sorted((r["id"], r["i"]) for r in out.collect()) == [(1, 0), (1, 1), (1, 2)]
     scaled = U.apply_scalar(rows, lambda s: s * 2, ["n"], "long", "n2")
     assert sorted(r["n2"] for r in scaled.collect()) == [0, 6]
     centered = U.subtract_group_mean(kv, ["k"], "v")
-    assert sorted(r["v"] for r in centered.collect()) == [-1.0, 0.0, 1.0]
+    assert sorted(r["v"] for r in centered.collect()) == pytest.approx(sorted(v - means[k] for k, v in pairs))
 
 
 def test_bucket_by_modulo_places_keys(spark):

@@ -42,3 +42,12 @@ def test_csv_types_come_from_all_lines(spark):
     assert {k: r.reason for k, r in found.items()} == {
         lines[1]: "type", lines[2]: None, lines[3]: None, lines[4]: None, lines[5]: "width", lines[6]: "width", lines[7]: "type", lines[9]: None}
     assert found[lines[9]][3:] == ("B", None, 2007, [-3.0, None]) and found[lines[5]].day_values is None
+
+
+def test_numbers_end_where_the_field_ends(spark):
+    """A carriage return after a number is not part of it."""
+    from quarry.plans.weather_lines import NUMBER, WHOLE
+    from quarry.sources.lines import DECIMAL_RE, INTEGER_RE
+    df = spark.createDataFrame([("5",), ("5\r",), ("5\n",)], "s string")
+    for pattern in (WHOLE, NUMBER, INTEGER_RE, DECIMAL_RE):
+        assert [r.s for r in df.filter(df.s.rlike(pattern)).collect()] == ["5"]
