@@ -91,15 +91,32 @@ def raise_names(best: np.ndarray, name: np.ndarray, size: np.ndarray, low: np.nd
         np.maximum.at(best, low[inside] - back, value[inside])
 
 
-def packed(*columns: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(c.tobytes() for c in columns))
+#: What travels to a bucket, each column compressed by itself: fingerprints of windows, then names, sizes, documents and places of stretches.
+SENT = {"grams": np.uint64, "names": np.uint16, "sizes": np.uint32, "docs": np.int64, "places": np.int32}
 
 
-def sent_windows(ids: np.ndarray, texts: list, hashes: WordHashes, buckets: int, window: int) -> Iterator[tuple[int, int, bytes]]:
-    """For documents in order of their ids: ``bucket``, number of windows and what :func:`repeats_in` unpacks.
+def packed(grams: np.ndarray, names: np.ndarray, ids: np.ndarray, places: np.ndarray) -> list[bytes]:
+    """Windows as stretches of neighbours under one name, which say in differences where they stand."""
+    first = np.flatnonzero(np.concatenate([[True], (names[1:] != names[:-1]) | (ids[1:] != ids[:-1]) | (places[1:] != places[:-1] + 1)]))
+    columns = grams, names[first], np.diff(first, append=len(ids)), np.diff(ids[first], prepend=0), np.diff(places[first], prepend=0)
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return [pack(c.astype(kind).tobytes()) for c, kind in zip(columns, SENT.values())]
+
+
+def unpacked(columns: tuple[bytes, ...]) -> tuple[np.ndarray, ...]:
+    """The windows given to :func:`packed`."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    grams, names, sizes, docs, places = (np.frombuffer(unpack(c), kind) for c, kind in zip(columns, SENT.values()))
+    before = np.cumsum(sizes, dtype=np.int64) - sizes
+    places = np.repeat(np.cumsum(places, dtype=np.int64) - before, sizes) + np.arange(sizes.sum())
+    return grams, np.repeat(names, sizes), np.repeat(np.cumsum(docs), sizes), places
+
+
+def sent_windows(ids: np.ndarray, texts: list, hashes: WordHashes, buckets: int, window: int) -> Iterator[tuple]:
+    """For documents in order of their ids: ``bucket`` and what :func:`repeats_in` unpacks.
 
     Windows that an earlier document of the same slice has are repeats already. They travel as such
-    (in a negative count), and only the first copy stands for them, so copies don't pile up in a bucket.
+    (without fingerprints), and only the first copy stands for them, so copies don't pile up in a bucket.
     """
     words, sizes = [], []
     for i, text in enumerate(texts):
@@ -122,13 +139,12 @@ def sent_windows(ids: np.ndarray, texts: list, hashes: WordHashes, buckets: int,
     bucket = (names % np.uint64(buckets)).astype(np.int64)
     # Within a bucket a short form of the name is enough: two names that share it are told apart by their windows.
     names = (names // np.uint64(buckets)).astype(np.uint16)
-    for kind, chosen in ((1, np.flatnonzero(~again)), (-1, np.flatnonzero(again))):
+    for known, chosen in enumerate((np.flatnonzero(~again), np.flatnonzero(again))):
         chosen = chosen[np.argsort(bucket[chosen], kind="stable")]
         edges = np.flatnonzero(np.diff(bucket[chosen], prepend=-1))
         for part in np.split(chosen, edges[1:]) if len(chosen) else []:
-            own = (grams[part], names[part]) if kind == 1 else ()
-            # Neighbouring windows mostly share a name; differences and repeated names pack well.
-            yield int(bucket[part[0]]), kind * len(part), packed(*own, np.diff(ids[owner[part]], prepend=0), np.diff(place[part], prepend=0))
+            own = (grams[:0], np.zeros(len(part), np.uint16)) if known else (grams[part], names[part])
+            yield int(bucket[part[0]]), *packed(*own, ids[owner[part]], place[part])
 
 
 def runs(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -139,22 +155,15 @@ def runs(ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
     return ids[first], places[first], np.diff(first, append=len(ids))
 
 
-def repeats_in(rows: list[tuple[int, bytes]]) -> tuple[np.ndarray, ...]:
+def repeats_in(rows: list[tuple[bytes, ...]]) -> tuple[np.ndarray, ...]:
     """All repeated windows among those sent to one bucket, as stretches."""
-    ids, places, names, grams, found = [], [], [], [], []
-    for count, data in rows:
-        data, n = zstandard.ZstdDecompressor().decompress(data), abs(count)
-        if count > 0:
-            grams.append(np.frombuffer(data, np.uint64, n))
-            names.append(np.frombuffer(data, np.uint16, n, 8 * n))
-        where = np.cumsum(np.frombuffer(data[-16 * n:], np.int64).reshape(2, n), axis=1)
-        if count > 0:
-            ids.append(where[0])
-            places.append(where[1])
-        else:
-            found.append(where)
-    if names:
-        ids, places, names, grams = map(np.concatenate, (ids, places, names, grams))
+    sent = [unpacked(row) for row in rows]
+    found = [np.stack(windows[2:]) for windows in sent if not len(windows[0])]
+    open_ = [windows for windows in sent if len(windows[0])]
+    del sent
+    if open_:
+        grams, names, ids, places = map(np.concatenate, zip(*open_))
+        del open_
         # Only names that stand in several documents can hold a repeat.
         order = np.lexsort((ids, names))
         group = np.cumsum(np.concatenate([[False], names[order][1:] != names[order][:-1]]))
@@ -183,16 +192,16 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         for part in slices(batches, "text", SLICE):
             part = part.take(pa.array(np.argsort(part.column("doc_id").to_numpy(), kind="stable")))
             rows = list(sent_windows(part.column("doc_id").to_numpy(), part.column("text").to_pylist(), hashes, buckets, window))
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in
-                                              enumerate((pa.int32(), pa.int64(), pa.binary()))], names=["bucket", "n", "data"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(1 + len(SENT))],
+                                             names=["bucket", *SENT])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(3))))
+        rows = (row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(1 + len(SENT)))))
         for _, own in groupby(rows, key=lambda row: row[0]):
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in repeats_in([row[1:] for row in own])],
                                              names=["doc_id", "start", "count"])
 
-    sent = texts.mapInArrow(send, "bucket int, n bigint, data binary")
+    sent = texts.mapInArrow(send, ", ".join(["bucket int", *(f"{name} binary" for name in SENT)]))
     return (sent.repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(compare, "doc_id bigint, start bigint, count bigint"))
 
