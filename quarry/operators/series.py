@@ -2,7 +2,8 @@
 
 A series is one row with key columns and ``array<double>`` of length ``d`` whose NULL entries are
 gaps. Position-wise statistics run on the long form (one row per observed position), which Spark
-aggregates with partial, map-side combining. The d x d covariance is accumulated as dense Gram
+aggregates with partial, map-side combining. Projections on a group's own arrays are matrix products
+over batches of whole series. The d x d covariance is accumulated as dense Gram
 matrices inside tasks (NumPy over Arrow batches) and summed across tasks by Spark; eigen-
 decompositions run once per group on its d x d matrix. No step gathers series rows of a group
 into one task.
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ordering import ordered_scan
-from quarry.session import ship_package
+from quarry.session import materialize, ship_package
+
+#: Up to so many groups, a table with one short row for each is broadcast (a few megabytes).
+FEW_GROUPS = 100_000
 
 
 def observed_count(arr: Column) -> Column:
@@ -85,6 +89,24 @@ def tail_bounds(long_df: DataFrame, by: list[str], value: str = "value", ps=(100
     return out.select(*cols)
 
 
+def group_salts(df: DataFrame, group_cols: list[str], rows_per_task: int) -> DataFrame:
+    """Each group with ``_salts``, the number of tasks to spread its rows over.
+
+    Joining a broadcast table leaves the series where they are until they are exchanged by group and salt.
+    """
+    salts = materialize(df.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("_salts")), "group-salts")
+    return F.broadcast(salts) if salts.count() <= FEW_GROUPS else salts
+
+
+def series_matrix(arr: pa.Array, d: int) -> tuple[np.ndarray, np.ndarray]:
+    """An Arrow column of series as rows of a matrix with NaN for gaps, and which of them have ``d`` entries (others are all NaN)."""
+    ok = np.asarray(pc.and_(pc.is_valid(arr), pc.fill_null(pc.equal(pc.list_value_length(arr), d), False)).to_numpy(zero_copy_only=False), bool)
+    x = np.full((len(arr), d), np.nan)
+    if ok.any():
+        x[ok] = arr.filter(pa.array(ok)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, d)
+    return x, ok
+
+
 def _salted(df: DataFrame, group_cols: list[str], salt_keys: list[str], rows_per_task: int,
             size_source: DataFrame | None = None) -> DataFrame:
     """Spread each group over ceil(rows / rows_per_task) salts so no task holds a hot group.
@@ -93,10 +115,7 @@ def _salted(df: DataFrame, group_cols: list[str], salt_keys: list[str], rows_per
     group columns, such as the key columns of the stored table), so the series themselves are not
     computed twice. The sizes only choose salt counts and may overestimate.
     """
-    src = size_source if size_source is not None else df
-    sizes = src.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_g_rows"))
-    salts = F.greatest(F.lit(1), F.ceil(F.col("_g_rows") / F.lit(rows_per_task))).cast("long")
-    sized = df.join(sizes.select(*group_cols, salts.alias("_salts")), group_cols, "left")
+    sized = df.join(group_salts(size_source if size_source is not None else df, group_cols, rows_per_task), group_cols, "left")
     salt = F.pmod(F.xxhash64(*[F.col(k) for k in salt_keys]), F.col("_salts"))
     return sized.withColumn("_salt", salt).drop("_salts")
 
@@ -133,14 +152,8 @@ def gram_partials(df: DataFrame, group_cols: list[str], salt_keys: list[str], co
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            arr = rb.column(rb.schema.get_field_index(col))
-            ok = pc.and_(pc.is_valid(arr), pc.equal(pc.list_value_length(arr), d)).to_numpy(zero_copy_only=False)
-            ok = np.asarray(ok, dtype=bool)
+            x, ok = series_matrix(rb.column(col), d)
             keys_df = rb.select(run_keys).to_pandas()
-            x = np.full((rb.num_rows, d), np.nan)
-            if ok.any():
-                vals = arr.filter(pa.array(ok)).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-                x[ok] = vals.reshape(-1, d)
             tuples = list(keys_df.itertuples(index=False, name=None))
             # rows arrive sorted by run key: split the batch into runs
             starts = [0] + [k for k in range(1, len(tuples)) if tuples[k] != tuples[k - 1]] + [len(tuples)]
@@ -283,74 +296,123 @@ def pca_table(partials: DataFrame, group_cols: list[str], k: int, d: int = 365)
     return partials.groupBy(*group_cols).applyInPandas(per_group, schema)
 
 
-def basis_long(pca: DataFrame, group_cols: list[str], k: int) -> DataFrame:
-    """Basis in long form: one row per group and 1-based day with m (0 when unobserved) and u_1..u_k."""
-    wide = pca.filter(F.col("component") <= k).groupBy(*group_cols).agg(
-        F.first("mean").alias("mean"),
-        *[F.max(F.when(F.col("component") == c, F.col("vector"))).alias(f"u_{c}") for c in range(1, k + 1)])
-    return wide.select(*group_cols, F.posexplode("mean").alias("_p", "m"),
-                       *[F.col(f"u_{c}") for c in range(1, k + 1)]).select(
-        *group_cols, (F.col("_p") + 1).alias("day"), F.coalesce(F.col("m"), F.lit(0.0)).alias("m"),
-        *[F.element_at(F.col(f"u_{c}"), F.col("_p") + 1).alias(f"u_{c}") for c in range(1, k + 1)])
+def beside_groups(series: DataFrame, keys: list[str], group_cols: list[str], arrays: DataFrame, compute, added: dict[str, str],
+                  col: str = "day_values", d: int = 365, rows_per_task: int = 200_000, size_source: DataFrame | None = None) -> DataFrame:
+    """Keys and group of each series, then the columns ``added`` (name to type) that ``compute`` makes of it and its group's arrays.
+
+    ``arrays`` holds one row per group. Both sides are exchanged once, by group and salt, and merged in order:
+    a group's arrays come first, then its series. ``compute`` gets a matrix of series with NaN for gaps and the
+    arrays by name (None for NULL); it returns an array or matrix with a row for each series, NaN for NULL, for
+    each added column. Series of a NULL group, or of a group without a row in ``arrays``, give no row.
+    """
+    ship_package(series.sparkSession)
+    names = keys + [c for c in group_cols if c not in keys]
+    given = [c for c in arrays.columns if c not in group_cols]
+    run_keys = [*group_cols, "_salt"]
+    salts = group_salts(size_source if size_source is not None else series, group_cols, rows_per_task)
+    salt = F.pmod(F.xxhash64(*keys), F.col("_salts"))
+    rows = series.join(salts, group_cols).select(*names, salt.alias("_salt"), col, F.lit(True).alias("_series"))
+    firsts = arrays.join(salts, group_cols).select(*arrays.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)).alias("_salt"),
+                                                   F.lit(False).alias("_series"))
+    merged = (rows.unionByName(firsts, allowMissingColumns=True).repartition(*run_keys)
+              .sortWithinPartitions(*run_keys, "_series"))
+    fields = [series.schema[c] for c in names]
+
+    def walk(batches):
+        current, beside = None, None
+        for rb in batches:
+            if not rb.num_rows:
+                continue
+            x, _ = series_matrix(rb.column(col), d)
+            is_series = rb.column("_series").to_numpy(zero_copy_only=False)
+            groups = rb.select(run_keys).to_pandas()
+            edges = [*np.flatnonzero((groups != groups.shift()).any(axis=1)), rb.num_rows]
+            made = []
+            for a, b in zip(edges[:-1], edges[1:]):
+                group = tuple(groups.iloc[a])
+                if group != current:
+                    current, beside = group, None
+                if not is_series[a]:
+                    values = {name: rb.column(name)[a].as_py() for name in given}
+                    beside = {name: None if v is None else np.array(v, np.float64) for name, v in values.items()}
+                    a += 1
+                if beside is not None and a < b:
+                    out = compute(x[a:b], **beside)
+                    made.append(pa.RecordBatch.from_arrays([*(rb.column(c).slice(a, b - a) for c in names), *(_column(out[c]) for c in added)],
+                                                           names=[*names, *added]))
+            if made:
+                yield pa.concat_batches(made)
+
+    extra = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items()))
+    return merged.mapInArrow(walk, T.StructType([*fields, *extra.fields]))
+
+
+def _column(x: np.ndarray) -> pa.Array:
+    """Numbers, or a list of numbers for each row of a matrix, with NULL for NaN."""
+    flat = pa.array(x.reshape(-1), from_pandas=True)
+    return flat if x.ndim == 1 else pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)), flat)
+
+
+def mean_by_position(series: DataFrame, by: list[str], col: str = "day_values", name: str = "typical") -> DataFrame:
+    """One row per group: the mean of each position over the series that observe it, NULL where none does."""
+    filled = F.transform(col, lambda x: F.coalesce(x, F.lit(0.0)))
+    seen = F.transform(col, lambda x: x.isNotNull().cast("double"))
+    sums = series.filter(F.col(col).isNotNull()).groupBy(*by).agg(Summarizer.sum(array_to_vector(filled)).alias("_sum"),
+                                                                 Summarizer.sum(array_to_vector(seen)).alias("_n"))
+    mean = F.zip_with(vector_to_array("_sum"), vector_to_array("_n"), lambda total, n: F.when(n > 0, total / n))
+    return sums.select(*by, mean.alias(name))
+
+
+def basis(pca: DataFrame, group_cols: list[str], k: int) -> DataFrame:
+    """One row per group with its ``mean`` and ``vectors``, the first ``k`` eigenvectors of :func:`pca_table`."""
+    ordered = F.sort_array(F.collect_list(F.struct("component", "vector")))
+    return pca.filter(F.col("component") <= k).groupBy(*group_cols).agg(F.first("mean").alias("mean"), ordered["vector"].alias("vectors"))
+
+
+def deviations(x: np.ndarray, mean: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each series minus the mean (0 on gaps and where the mean is unknown), and its coefficients on the vectors."""
+    apart = np.where(np.isfinite(x), x - np.nan_to_num(mean), 0.0)
+    return apart, apart @ vectors.T
 
 
 def decompose(series: DataFrame, keys: list[str], group_cols: list[str], basis: DataFrame, k: int,
-              col: str = "day_values") -> DataFrame:
-    """Coefficients and residual energy shares of each series on its group's mean and basis.
+              col: str = "day_values", d: int = 365, size_source: DataFrame | None = None) -> DataFrame:
+    """Coefficients and residual energy shares of each series on its group's mean and vectors (see :func:`basis`).
 
     With d = x - m on observed days (0 on gaps): coeff_j = sum d*U_j; total_var = sum x^2;
     res_mean = sum d^2 / total_var; res_j = sum over observed days of (d - sum_{l<=j} coeff_l U_l)^2
-    / sum d^2, expanded as D - 2 sum c_l^2 + sum c_l c_m G_lm with G the Gram matrix of the basis
-    over the observed days. Everything is one grouped sum over the long form; NULL on a zero
-    denominator. Series of groups without a basis give no row. ``series`` holds one row per
-    series (deduplicate before calling).
+    / sum d^2; NULL on a zero denominator. Series of groups without a basis give no row. ``series``
+    holds one row per series (deduplicate before calling).
     """
-    lf = long_form(series, keys + [c for c in group_cols if c not in keys], col)
-    j = lf.join(basis, group_cols + ["day"])
-    dcol = F.col("value") - F.col("m")
-    aggs = [F.sum(F.col("value") * F.col("value")).alias("total_var"), F.sum(dcol * dcol).alias("_dd")]
-    for a in range(1, k + 1):
-        aggs.append(F.sum(dcol * F.col(f"u_{a}")).alias(f"coeff_{a}"))
-        for b in range(a, k + 1):
-            aggs.append(F.sum(F.col(f"u_{a}") * F.col(f"u_{b}")).alias(f"_g{a}{b}"))
-    keys_all = keys + [c for c in group_cols if c not in keys]
-    sums = j.groupBy(*keys_all).agg(*aggs)
-    # series without an observed day have no long-form rows: they keep a row of zero sums
-    base = series.select(*keys_all).join(basis.select(*group_cols).distinct(), group_cols, "left_semi")
-    out = base.join(sums, keys_all, "left")
-    out = out.select(*keys_all, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in sums.columns if c not in keys_all])
-    cols = [F.col(c) for c in out.columns if not c.startswith("_") and not c.startswith("coeff_") and c != "total_var"]
-    cols += [F.col(f"coeff_{a}") for a in range(1, k + 1)]
-    cols.append(F.col("total_var"))
-    cols.append(F.when(F.col("total_var") != 0, F.col("_dd") / F.col("total_var")).alias("res_mean"))
-    for j_ in range(1, k + 1):
-        energy = F.col("_dd")
-        for a in range(1, j_ + 1):
-            energy = energy - 2 * F.col(f"coeff_{a}") * F.col(f"coeff_{a}")
-            for b in range(1, j_ + 1):
-                g = f"_g{min(a, b)}{max(a, b)}"
-                energy = energy + F.col(f"coeff_{a}") * F.col(f"coeff_{b}") * F.col(g)
-        cols.append(F.when(F.col("_dd") != 0, F.greatest(energy, F.lit(0.0)) / F.col("_dd")).alias(f"res_{j_}"))
-    return out.select(*cols)
+    def shares(x, mean, vectors):
+        seen = np.isfinite(x)
+        rest, coeffs = deviations(x, mean, vectors)
+        total, energy = (np.where(seen, x, 0.0) ** 2).sum(axis=1), (rest ** 2).sum(axis=1)
+        out = {f"coeff_{j + 1}": coeffs[:, j] for j in range(k)} | {"total_var": total}
+        with np.errstate(invalid="ignore", divide="ignore"):
+            out["res_mean"] = np.where(total != 0, energy / total, np.nan)
+            for j in range(k):
+                rest = rest - np.where(seen, coeffs[:, j, None] * vectors[j], 0.0)
+                out[f"res_{j + 1}"] = np.where(energy != 0, (rest ** 2).sum(axis=1) / energy, np.nan)
+        return out
+
+    columns = [*(f"coeff_{j}" for j in range(1, k + 1)), "total_var", "res_mean", *(f"res_{j}" for j in range(1, k + 1))]
+    return beside_groups(series, keys, group_cols, basis, shares, dict.fromkeys(columns, "double"), col, d, size_source=size_source)
 
 
 def fourier_coefficients(series: DataFrame, keys: list[str], harmonics: int = 4, d: int = 365,
                          col: str = "day_values") -> DataFrame:
-    """Projection on the orthonormal Fourier basis: 1/sqrt(d), then sqrt(2/d) sin and cos per harmonic.
+    """Projection on the orthonormal Fourier basis: 1/sqrt(d), then sqrt(2/d) sin and cos per harmonic. Gaps count as 0."""
+    ship_package(series.sparkSession)
+    angles = 2 * math.pi * np.arange(d) / d
+    waves = [math.sqrt(2 / d) * wave(h * angles) for h in range(1, harmonics + 1) for wave in (np.sin, np.cos)]
+    terms = np.stack([np.full(d, 1 / math.sqrt(d)), *waves])
 
-    Basis values are computed inline from the day number, so the sum is one grouped aggregate.
-    """
-    lf = long_form(series, keys, col)
-    t = (F.col("day") - 1).cast("double")
-    terms = [F.lit(1.0 / math.sqrt(d))]
-    for h in range(1, harmonics + 1):
-        ang = F.lit(2 * math.pi * h / d) * t
-        terms += [F.lit(math.sqrt(2.0 / d)) * F.sin(ang), F.lit(math.sqrt(2.0 / d)) * F.cos(ang)]
-    agg = lf.groupBy(*keys).agg(*[F.sum(F.col("value") * b).alias(f"_c{i}") for i, b in enumerate(terms)])
-    # series without observed days still get a row of zeros
-    base = series.select(*keys)
-    out = base.join(agg, keys, "left")
-    return out.select(*keys, F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit(0.0)) for i in range(len(terms))]).alias("coeffs"))
+    @F.arrow_udf("array<double>")
+    def project(values: pa.Array) -> pa.Array:
+        return _column(np.nan_to_num(series_matrix(values, d)[0]) @ terms.T)
+
+    return series.select(*keys, project(col).alias("coeffs"))
 
 
 def smooth(col: Column, half_width: int = 10, d: int = 365) -> Column:
@@ -364,17 +426,13 @@ def smooth(col: Column, half_width: int = 10, d: int = 365) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(d)), at)
 
 
-def reconstruct(series: DataFrame, keys: list[str], group_cols: list[str], basis: DataFrame, k: int,
-                d: int = 365, col: str = "day_values") -> DataFrame:
-    """m + sum_{j<=k} coeff_j U_j at every position, coefficients as in :func:`decompose`."""
-    coeffs = decompose(series, keys, group_cols, basis, k, col).select(
-        *keys, *[c for c in group_cols if c not in keys], *[f"coeff_{a}" for a in range(1, k + 1)])
-    arrays = basis.groupBy(*group_cols).agg(
-        F.sort_array(F.collect_list(F.struct("day", "m", *[f"u_{a}" for a in range(1, k + 1)]))).alias("_b"))
-    j = coeffs.join(arrays, group_cols)
-    recon = F.transform(F.col("_b"), lambda s: s["m"] + sum(
-        (F.col(f"coeff_{a}") * s[f"u_{a}"] for a in range(1, k + 1)), F.lit(0.0)))
-    return j.select(*keys, *[c for c in group_cols if c not in keys], recon.alias("reconstruction"))
+def reconstruct(series: DataFrame, keys: list[str], group_cols: list[str], basis: DataFrame,
+                d: int = 365, col: str = "day_values", size_source: DataFrame | None = None) -> DataFrame:
+    """m + sum of coeff_j U_j at every position, over all vectors of the basis, coefficients as in :func:`decompose`."""
+    def rebuilt(x, mean, vectors):
+        return {"reconstruction": np.nan_to_num(mean) + deviations(x, mean, vectors)[1] @ vectors}
+
+    return beside_groups(series, keys, group_cols, basis, rebuilt, {"reconstruction": "array<double>"}, col, d, size_source=size_source)
 
 
 def factor_share(df: DataFrame, by: list[str], factors: list[str], value: str) -> DataFrame:

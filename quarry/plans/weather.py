@@ -7,6 +7,7 @@ jobs count each series once.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,9 +105,8 @@ def weather_pca_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct series on its (state, measurement) mean and top five eigenvectors."""
     groups = ["state", "measurement"]
-    basis = S.basis_long(_pca(spark, data_dir, groups, 5), groups, 5)
-    s = distinct_series(spark, data_dir)
-    out = S.decompose(s, KEYS, groups, basis, 5)
+    basis = S.basis(_pca(spark, data_dir, groups, 5), groups, 5)
+    out = S.decompose(distinct_series(spark, data_dir), KEYS, groups, basis, 5, size_source=series_keys(spark, data_dir))
     return out.select(*KEYS, "state", *[f"coeff_{i}" for i in range(1, 6)], "total_var", "res_mean",
                       *[f"res_{i}" for i in range(1, 6)])
 
@@ -114,9 +114,9 @@ def weather_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct series rebuilt from its measurement mean and first three components."""
     groups = ["measurement"]
-    basis = S.basis_long(_pca(spark, data_dir, groups, 3), groups, 3)
+    basis = S.basis(_pca(spark, data_dir, groups, 3), groups, 3)
     s = distinct_series(spark, data_dir)
-    return S.reconstruct(s, KEYS, groups, basis, 3).select(*KEYS, "reconstruction")
+    return S.reconstruct(s, KEYS, groups, basis, size_source=series_keys(spark, data_dir)).select(*KEYS, "reconstruction")
 
 
 def series_fourier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,33 @@ def weather_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "elevation", "name")
 
 
+def station_map(series: DataFrame, typical: DataFrame, basis: DataFrame, stations: DataFrame, size_source: DataFrame | None = None) -> DataFrame:
+    """Per station and measurement: where the station lies, its mean, and what the typical year has on the days it observed.
+
+    ``typical`` and ``basis`` hold one row per measurement (see :func:`quarry.operators.series.mean_by_position` and
+    :func:`quarry.operators.series.basis`); a measurement without a basis has NULL coefficients.
+    """
+    def compare(x, typical, mean, vectors):
+        seen = np.isfinite(x)
+        coeff = np.full(len(x), np.nan) if vectors is None else S.deviations(x, mean, vectors)[1][:, 0]
+        return {"n_observed": seen.sum(axis=1), "total": np.where(seen, x, 0.0).sum(axis=1), "usual": seen @ np.nan_to_num(typical), "coeff_1": coeff}
+
+    compared = S.beside_groups(series.filter("n_observed > 0"), KEYS, ["measurement"], typical.join(basis, "measurement", "left"), compare,
+                               {"n_observed": "long", "total": "double", "usual": "double", "coeff_1": "double"}, size_source=size_source)
+    per = compared.groupBy("station", "measurement").agg(
+        F.count(F.lit(1)).alias("n_series"), (F.sum("total") / F.sum("n_observed")).alias("mean_value"),
+        (F.sum("usual") / F.sum("n_observed")).alias("typical_value"), F.avg("coeff_1").alias("mean_coeff_1"))
+    places = stations.select("station", "latitude", "longitude", F.nullif("elevation", F.lit(-999.9)).alias("elevation"), "name")
+    return per.join(places, "station", "left").select(*per.columns, *places.columns[1:])
+
+
+def weather_station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations on a map, each measurement beside the typical year of all stations on the same days."""
+    s = distinct_series(spark, data_dir)
+    basis = S.basis(_pca(spark, data_dir, ["measurement"], 1), ["measurement"], 1)
+    return station_map(s, S.mean_by_position(s, ["measurement"]), basis, table(spark, data_dir, "stations"), series_keys(spark, data_dir))
+
+
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by observed days over their distinct series."""
     s = distinct_series(spark, data_dir)

@@ -29,8 +29,8 @@ def test_covariance_example(spark):
 def test_decompose_example(spark):
     df = series_df(spark, [[3.0, None, 5.0]], 3)
     u = [1 / math.sqrt(3)] * 3
-    basis = spark.createDataFrame([("M", d + 1, 1.0, u[d]) for d in range(3)], "measurement string, day int, m double, u_1 double")
-    r = S.decompose(df, ["station", "year"], ["measurement"], basis, 1).collect()[0]
+    basis = spark.createDataFrame([("M", [1.0] * 3, [u])], "measurement string, mean array<double>, vectors array<array<double>>")
+    r = S.decompose(df, ["station", "year"], ["measurement"], basis, 1, d=3).collect()[0]
     assert math.isclose(r["coeff_1"], 3.464102, rel_tol=1e-6)
     assert math.isclose(r["total_var"], 34.0)
     assert math.isclose(r["res_mean"], 20 / 34)
@@ -142,11 +142,11 @@ def test_smooth_matches_numpy(spark, tiny):
 def test_decompose_keeps_series_without_observations(spark):
     df = series_df(spark, [[3.0, None, 5.0], [None, None, None]], 3)
     u = [1 / math.sqrt(3)] * 3
-    basis = spark.createDataFrame([("M", d + 1, 1.0, u[d]) for d in range(3)], "measurement string, day int, m double, u_1 double")
-    rows = {r["station"]: r for r in S.decompose(df, ["station", "year"], ["measurement"], basis, 1).collect()}
+    basis = spark.createDataFrame([("M", [1.0] * 3, [u])], "measurement string, mean array<double>, vectors array<array<double>>")
+    rows = {r["station"]: r for r in S.decompose(df, ["station", "year"], ["measurement"], basis, 1, d=3).collect()}
     empty = rows["s1"]
     assert empty["coeff_1"] == 0.0 and empty["total_var"] == 0.0 and empty["res_mean"] is None and empty["res_1"] is None
-    rec = {r["station"]: r["reconstruction"] for r in S.reconstruct(df, ["station", "year"], ["measurement"], basis, 1, d=3).collect()}
+    rec = {r["station"]: r["reconstruction"] for r in S.reconstruct(df, ["station", "year"], ["measurement"], basis, d=3).collect()}
     assert rec["s1"] == [1.0, 1.0, 1.0]
 
 
@@ -159,3 +159,63 @@ def test_to_series_leap_years(spark):
     y24 = got[2024]["day_values"]
     assert y24[58] == 1.0 and y24[59] == 4.0 and y24[364] == 7.0 and got[2024]["n_days"] == 3
     assert got[2023]["day_values"][364] == 2.0
+
+
+def test_decompose_and_reconstruct_match_numpy(spark, tiny):
+    t, x = brute(tiny)
+    pca = weather.weather_pca_by_state(spark, tiny).collect()
+    vectors = {}
+    for r in sorted(pca, key=lambda r: r["component"]):
+        vectors.setdefault((r["state"], r["measurement"]), []).append(r["vector"])
+    got = {(r["station"], r["measurement"], r["year"]): r for r in weather.weather_decompose(spark, tiny).collect()}
+    usable = np.isfinite(x).sum(axis=1) >= 365 - 50
+    expected = 0
+    for k, row in t.iterrows():
+        u = vectors.get((row["state"], row["measurement"]))
+        if u is None:
+            continue
+        expected += 1
+        peers = x[((t["state"] == row["state"]) & (t["measurement"] == row["measurement"])).to_numpy() & usable]
+        seen = np.isfinite(peers)
+        m = np.where(seen, peers, 0).sum(axis=0) / np.maximum(seen.sum(axis=0), 1)
+        d = np.where(np.isfinite(x[k]), x[k] - m, 0)
+        r = got[(row["station"], row["measurement"], row["year"])]
+        coeffs = np.array(u) @ d
+        assert np.allclose([r[f"coeff_{j}"] for j in range(1, 6)], coeffs, atol=1e-6 * (1 + np.abs(d).sum()))
+        assert math.isclose(r["total_var"], np.nansum(np.where(np.isfinite(x[k]), x[k], 0) ** 2), rel_tol=1e-9)
+        if (d ** 2).sum() > 1e-6:
+            left = np.where(np.isfinite(x[k]), d - coeffs @ np.array(u), 0)
+            assert math.isclose(r["res_5"], (left ** 2).sum() / (d ** 2).sum(), rel_tol=1e-6, abs_tol=1e-9)
+    assert len(got) == expected
+
+
+def test_series_meet_their_group_in_one_exchange(spark):
+    df = series_df(spark, [[3.0, None, 5.0], [1.0, 2.0, 3.0], [4.0, 4.0, 4.0]], 3)
+    one = df.filter("station != 's2'").union(df.filter("station = 's2'").withColumn("measurement", F.lit("other")))
+    basis = spark.createDataFrame([("M", [1.0] * 3, [[1.0, 0.0, 0.0]])], "measurement string, mean array<double>, vectors array<array<double>>")
+    out = S.beside_groups(one, ["station", "year"], ["measurement"], basis, lambda x, mean, vectors: {"n": np.isfinite(x).sum(axis=1)},
+                          {"n": "long"}, d=3, rows_per_task=1)
+    assert sorted((r["station"], r["n"]) for r in out.collect()) == [("s0", 2), ("s1", 3)]  # s2 has no arrays
+    assert out._jdf.queryExecution().sparkPlan().toString().count("RepartitionByExpression") <= 1
+    assert out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_station_map_matches_numpy(spark, tiny):
+    t, x = brute(tiny)
+    seen = np.isfinite(x)
+    rows = {(r["station"], r["measurement"]): r for r in weather.weather_station_map(spark, tiny).collect()}
+    keep = t[seen.any(axis=1)]
+    assert len(rows) == len(keep.groupby(["station", "measurement"]))
+    places = pq.read_table(f"{tiny}/stations.parquet").to_pandas().set_index("station")
+    for (station, measurement), own in keep.groupby(["station", "measurement"]):
+        r = rows[(station, measurement)]
+        peers = (t["measurement"] == measurement).to_numpy()
+        typical = np.where(seen[peers], x[peers], 0).sum(axis=0) / np.maximum(seen[peers].sum(axis=0), 1)
+        n = seen[own.index].sum()
+        assert r["n_series"] == len(own)
+        assert math.isclose(r["mean_value"], np.where(seen[own.index], x[own.index], 0).sum() / n, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["typical_value"], (seen[own.index] @ typical).sum() / n, rel_tol=1e-9, abs_tol=1e-9)
+        if station in places.index:
+            assert r["latitude"] == places.loc[station, "latitude"] and r["elevation"] != -999.9
+        else:
+            assert r["latitude"] is None and r["name"] is None
