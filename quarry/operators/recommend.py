@@ -35,16 +35,18 @@ def active_ratings(matrix: DataFrame, min_item: int = 50, min_user: int = 50, us
 
 
 def lcs_length(a: str, b: str) -> int:
-    """Length of the longest common subsequence (code points)."""
-    if len(a) < len(b):
-        a, b = b, a
-    prev = [0] * (len(b) + 1)
-    for ca in a:
-        cur = [0]
-        for j, cb in enumerate(b, 1):
-            cur.append(prev[j - 1] + 1 if ca == cb else (prev[j] if prev[j] > cur[j - 1] else cur[j - 1]))
-        prev = cur
-    return prev[-1]
+    """Length of the longest common subsequence (code points).
+
+    One bit for each character of ``a`` holds a row of the usual table: it is 0 where the length grows, so a character of ``b`` costs one addition.
+    """
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    full = row = (1 << len(a)) - 1
+    for c in b:
+        met = row & places.get(c, 0)
+        row = (row + met | row - met) & full
+    return len(a) - row.bit_count()
 
 
 def similarity_ratio(a: str, b: str) -> int:

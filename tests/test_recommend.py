@@ -1,9 +1,10 @@
 import math
+import random
 
 import numpy as np
 
 from quarry.operators import als
-from quarry.operators.recommend import item_neighbors, rating_matrix, similarity_ratio, title_ratios
+from quarry.operators.recommend import item_neighbors, lcs_length, rating_matrix, similarity_ratio, title_ratios
 
 
 def test_similarity_ratio_examples():
@@ -12,6 +13,17 @@ def test_similarity_ratio_examples():
     assert similarity_ratio("Iron Man", "Iron Man 3 (2013)") == 64
 
 
+def test_common_subsequence_equals_the_full_table():
+    rng = random.Random(3)
+    for _ in range(300):
+        a, b = ("".join(rng.choices("abc é", k=rng.randrange(0, 90))) for _ in range(2))
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a, 1):
+            for j, y in enumerate(b, 1):
+                table[i][j] = table[i - 1][j - 1] + 1 if x == y else max(table[i - 1][j], table[i][j - 1])
+        assert lcs_length(a, b) == table[-1][-1]
+
+
 def test_title_ratios_length_bound_keeps_matches(spark):
     movies = spark.createDataFrame([(1, "Iron Man (2008)"), (2, "x" * 500), (3, None)], "movie_id long, title string")
     got = {(r["query"], r["movie_id"]): r["ratio"] for r in title_ratios(movies, ["Iron Man"], "title", 60).collect()}
