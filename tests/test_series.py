@@ -219,3 +219,40 @@ def test_station_map_matches_numpy(spark, tiny):
             assert r["latitude"] == places.loc[station, "latitude"] and r["elevation"] != -999.9
         else:
             assert r["latitude"] is None and r["name"] is None
+
+
+def test_factor_share_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"g{i % 2}", f"s{rng.integers(4)}", int(rng.integers(3)), float(rng.normal())) for i in range(80)] + [("flat", "s0", 1, 2.0)] * 2
+    df = spark.createDataFrame(rows, "grp string, station string, year int, v double")
+    got = {(r["grp"], r["factor"]): r for r in S.factor_share(df, ["grp"], ["station", "year"], "v").collect()}
+    assert len(got) == 6
+    for (group, factor), r in got.items():
+        own = [(row[1] if factor == "station" else row[2], row[3]) for row in rows if row[0] == group]
+        values = np.array([v for _, v in own])
+        levels = {level: np.array([v for x, v in own if x == level]) for level, _ in own}
+        total = ((values - values.mean()) ** 2).sum()
+        between = sum(len(v) * (v.mean() - values.mean()) ** 2 for v in levels.values())
+        assert r["n_series"] == len(own)
+        assert r["share"] is None if total == 0 else math.isclose(r["share"], between / total, rel_tol=1e-9)
+
+
+def test_stored_statistics_match_numpy(spark, tiny):
+    t, x = brute(tiny)
+    rows = {r["measurement"]: r for r in weather.weather_statistics_job(spark, tiny).collect()}
+    for measurement in t["measurement"].unique():
+        own = x[(t["measurement"] == measurement).to_numpy()]
+        seen, r = np.isfinite(own), rows[measurement]
+        ordered = np.sort(own[seen])
+        assert r["n_series"] == len(own) and r["n_values"] == seen.sum() and r["n_day_pairs"] == 365 * 366 // 2
+        assert math.isclose(r["mean"], ordered.mean(), rel_tol=1e-9) and math.isclose(r["mean_gaps"], (~seen).sum(axis=1).mean(), rel_tol=1e-9)
+        assert r["low_100"] == ordered[len(ordered) // 100]
+        usable = own[(~seen).sum(axis=1) <= 50]
+        if not len(usable):
+            continue
+        m = np.isfinite(usable).astype(float)
+        z = np.where(m > 0, usable, 0)
+        mean = z.sum(axis=0) / np.maximum(m.sum(axis=0), 1)
+        pairs = m.T @ m
+        cov = np.where(pairs > 0, z.T @ z / np.maximum(pairs, 1) - np.outer(mean, mean), 0)
+        assert r["n_usable_series"] == len(usable) and math.isclose(r["eigenvalue_1"], np.linalg.eigvalsh(cov)[-1], rel_tol=1e-6, abs_tol=1e-6)
