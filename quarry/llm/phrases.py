@@ -34,9 +34,14 @@ RANKS, SIDE, BITS, PAIRS, WORDS = 1 << 16, 1 << 10, 26, 1 << 22, 1 << 19
 SLOTS = 1 << 20
 
 
+def group_print(group: str) -> np.uint64:
+    """A group's own fingerprint. Its seed tells it from the word of the same letters: else "en" in ``es`` would equal "es" in ``en``."""
+    return np.uint64(xxhash.xxh3_64_intdigest(group, seed=1))
+
+
 def fingerprint(group: str, words: np.ndarray) -> np.ndarray:
     """Fingerprints of words (given by their own) within a group."""
-    return scrambled(words ^ np.uint64(xxhash.xxh3_64_intdigest(group)))
+    return scrambled(words ^ group_print(group))
 
 
 def extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -153,7 +158,7 @@ def longer_phrases(docs: DataFrame, size: int, shorter: Frequent, words: Frequen
     known = docs.sparkSession.sparkContext.broadcast((shorter, words))  # two bit tables of 8 MB, and tables of ranks
 
     def pairs(part: pa.RecordBatch, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-        langs = np.array([xxhash.xxh3_64_intdigest(lang) for lang in part.column("lang").to_pylist()], np.uint64)
+        langs = np.array([group_print(lang) for lang in part.column("lang").to_pylist()], np.uint64)
         text = TEXT_END.join(plain_bytes(part.column("text")))
         prints = hashes.of(text.replace(BREAK, b" . ").replace(TEXT_END, b" \xff ").split())
         ends = prints == np.uint64(hashes[TEXT_END])

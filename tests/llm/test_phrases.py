@@ -54,6 +54,13 @@ def test_scores_equal_counting_every_phrase(documents, monkeypatch, ranks, slots
     assert got == expected and len(got) > 100
 
 
+def test_words_that_are_names_of_languages(documents):
+    """A word spelled like its own language, or like another one, stays apart from the same word elsewhere."""
+    texts, langs = ["es en el en es", "en es one es en", "fr en fr es"] * 9, ["es", "en", "fr"] * 9
+    got = {(r.lang, r.phrase): (r.a, r.l, r.r, r.n, r.score) for r in collocations(documents(texts, lang=langs), least=7).collect()}
+    assert got == plain_scores(zip(langs, texts), 7) and got
+
+
 def test_tiles_count_like_sorting():
     """Many equal pairs are counted in a dense tile, few by sorting, those without rank by fingerprint."""
     import numpy as np
