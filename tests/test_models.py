@@ -106,3 +106,9 @@ def test_vector_text_round_trip_is_exact(spark, tiny):
     for r in vector_text_roundtrip(spark, tiny).collect():
         assert r["parsed"] == [float(x) for x in src.loc[r["vec_id"]]["embedding"]]
         assert " " not in r["text"] and r["text"].startswith("[")
+
+
+def test_factorisation_reads_the_stored_matrix(spark, tiny):
+    """The ratings are exchanged once, not for every step that looks at the matrix."""
+    from quarry.plans import ratings
+    assert not any("/ratings.parquet" in f for f in ratings.movie_als_fit_predict(spark, tiny).inputFiles())
