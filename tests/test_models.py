@@ -112,3 +112,8 @@ def test_factorisation_reads_the_stored_matrix(spark, tiny):
     """The ratings are exchanged once, not for every step that looks at the matrix."""
     from quarry.plans import ratings
     assert not any("/ratings.parquet" in f for f in ratings.movie_als_fit_predict(spark, tiny).inputFiles())
+
+
+def test_new_user_films_read_the_stored_matrix(spark, tiny):
+    from quarry.plans import ratings
+    assert not any("/ratings.parquet" in f for f in ratings.movie_als_recommend_new_user(spark, tiny).inputFiles())
