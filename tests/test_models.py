@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -117,3 +119,19 @@ def test_factorisation_reads_the_stored_matrix(spark, tiny):
 def test_new_user_films_read_the_stored_matrix(spark, tiny):
     from quarry.plans import ratings
     assert not any("/ratings.parquet" in f for f in ratings.movie_als_recommend_new_user(spark, tiny).inputFiles())
+
+
+def cached_soon(spark, most):
+    """Cached RDDs, after waiting up to ten seconds for at most ``most``: Spark removes them in the background."""
+    for _ in range(50):
+        if (n := spark.sparkContext._jsc.getPersistentRDDs().size()) <= most:
+            break
+        time.sleep(0.2)
+    return n
+
+
+def test_scored_fits_leave_nothing_cached(spark):
+    ratings = spark.range(300).selectExpr("id % 20 as user_id", "id % 17 as movie_id", "double(id % 5) as rating")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert len(als.grid_rmse(ratings, ratings, [(2, 0.1, 2), (3, 0.1, 2)])) == 2
+    assert cached_soon(spark, before) <= before
