@@ -135,3 +135,13 @@ def test_scored_fits_leave_nothing_cached(spark):
     before = spark.sparkContext._jsc.getPersistentRDDs().size()
     assert len(als.grid_rmse(ratings, ratings, [(2, 0.1, 2), (3, 0.1, 2)])) == 2
     assert cached_soon(spark, before) <= before
+
+
+def test_tuning_leaves_nothing_cached(spark, tiny, monkeypatch):
+    from quarry.plans import ratings
+    monkeypatch.setattr(ratings, "ALS_RANKS", [2])
+    monkeypatch.setattr(ratings, "ALS_REGS", [0.1, 0.2])
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = ratings.movie_als_tune(spark, tiny).collect()
+    assert [r.test_rmse is not None for r in rows] == [r.best for r in rows] and sum(r.best for r in rows) == 1
+    assert cached_soon(spark, before) <= before
