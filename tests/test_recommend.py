@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from quarry.operators import als
 from quarry.operators.recommend import item_neighbors, lcs_length, rating_matrix, similarity_ratio, title_ratios
@@ -91,3 +92,21 @@ def test_every_user_gets_the_best_unrated_items(spark):
         found.setdefault(r.user_id, []).append(r.prediction)
     assert found.keys() == expected.keys() and 99 not in found
     assert all(np.allclose(found[u], expected[u][:10], atol=1e-4) for u in found)
+
+
+@pytest.mark.parametrize("first", [4, 12, 300])
+def test_best_items_equal_a_full_ranking(first):
+    """However few of the items come first, and with equal products: the smaller id wins."""
+    draw = np.random.default_rng(first)
+    users, items = draw.integers(-3, 4, (50, 3)).astype(np.float32), draw.integers(-3, 4, (300, 3)).astype(np.float32)
+    users[0] = 0
+    rated = np.unique(draw.integers(0, 50 * 300, 900))
+    best = als.BestItems(users, rated // 300, rated % 300, 10)
+    order = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
+    for ids in np.split(order, range(first, 300, 90)):
+        if len(ids):
+            ids = np.sort(ids)
+            best.look_at(ids, items[ids])
+    scores = users @ items.T
+    scores.ravel()[rated] = -np.inf
+    assert (best.item == np.argsort(-scores, axis=1, kind="stable")[:, :10]).all()
