@@ -256,3 +256,12 @@ def test_stored_statistics_match_numpy(spark, tiny):
         pairs = m.T @ m
         cov = np.where(pairs > 0, z.T @ z / np.maximum(pairs, 1) - np.outer(mean, mean), 0)
         assert r["n_usable_series"] == len(usable) and math.isclose(r["eigenvalue_1"], np.linalg.eigvalsh(cov)[-1], rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_series_meet_their_group_in_short_batches(spark):
+    """However many series a group has, few are computed with at once."""
+    series = spark.range(1200).select("id", F.lit("a").alias("g"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("day_values"))
+    mean = spark.createDataFrame([("a", [0.0, 1.0])], "g string, mean array<double>")
+    rows = S.beside_groups(series, ["id"], ["g"], mean, lambda x, mean: {"n": np.full(len(x), float(len(x))), "first": x[:, 0]},
+                           {"n": "double", "first": "double"}, d=2).collect()
+    assert len(rows) == 1200 and all(r["first"] == r["id"] for r in rows) and max(r["n"] for r in rows) <= 500
