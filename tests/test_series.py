@@ -265,3 +265,9 @@ def test_series_meet_their_group_in_short_batches(spark):
     rows = S.beside_groups(series, ["id"], ["g"], mean, lambda x, mean: {"n": np.full(len(x), float(len(x))), "first": x[:, 0]},
                            {"n": "double", "first": "double"}, d=2).collect()
     assert len(rows) == 1200 and all(r["first"] == r["id"] for r in rows) and max(r["n"] for r in rows) <= 500
+
+
+def test_packed_series_survive_being_cut_into_short_batches(spark):
+    cells = spark.range(1200).select("id", F.when(F.col("id") % 7 != 0, F.array(F.col("id").cast("double"), F.lit(None).cast("double"))).alias("v")).coalesce(1)
+    back = {r["id"]: r["v"] for r in unpack(pack(cells, "v", "float64"), "v", 2, "float64").collect()}
+    assert back == {i: [float(i), None] if i % 7 else None for i in range(1200)}
